@@ -50,16 +50,17 @@ def named_category_matrix(page_views: DataFrame, categories: list[str], visitor:
             .groupBy(visitor).agg(*counts, F.count(F.lit(1)).alias(total)))
 
 
-def category_column_names(values: list[str | None]) -> list[str]:
+def category_column_names(values: list[str | None], reserved: tuple[str, ...] = (VISITOR, TOTAL)) -> list[str]:
     """Column names for category values in a wide matrix.
 
     A value keeps its text as the name. NULL becomes ``uncategorized`` and the
     empty string ``blank``. Spark resolves names without case, so values that
     differ only in case collide (``Lesson`` and ``lesson``); in code-point order
-    the first keeps its name and the others get ``~2``, ``~3``, ...
+    the first keeps its name and the others get ``~2``, ``~3``, ... A value equal
+    to a ``reserved`` name (the key and total columns) always gets a suffix.
     """
     names: list[str] = []
-    used: dict[str, int] = {}
+    used: dict[str, int] = {r.lower(): 1 for r in reserved}
     for v in values:
         base = UNCATEGORIZED if v is None else (BLANK_CATEGORY if v == "" else v)
         key = base.lower()
@@ -94,7 +95,7 @@ def category_matrix(page_views: DataFrame, values: list[str | None] | None = Non
     """
     if values is None:
         values = discover_categories(page_views, category, max_values)
-    names = category_column_names(values)
+    names = category_column_names(values, (visitor, total))
     cat = F.col(category)
     cells = [F.count_if(cat.eqNullSafe(F.lit(v)) if v is not None else cat.isNull()).alias(n)
              for v, n in zip(values, names)]

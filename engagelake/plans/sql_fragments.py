@@ -44,3 +44,31 @@ FROM ({KEPT_VISITORS_SQL}) k
 """
 
 DISTINCT_STUDENTS_SQL = "SELECT DISTINCT ON (Id) * FROM students"
+
+
+def json_object_sql(column: str) -> str:
+    """The trimmed line when it is one JSON object, else NULL."""
+    t = f"trim({column}, ' ' || chr(9) || chr(10) || chr(13))"
+    return f"(CASE WHEN json_valid({t}) THEN (CASE WHEN json_type({t}) = 'OBJECT' THEN {t} END) END)"
+
+
+def decoded_feed_sql(table: str, fields: dict[str, str]) -> str:
+    """Feed lines with their declared fields; ``fields`` maps a key to text, int or time."""
+    cols = []
+    for key, kind in fields.items():
+        text = f"json_extract_string(o, '$.{key}')"
+        if kind == "text":
+            cols.append(f"{text} AS {key}")
+        elif kind == "int":
+            cols.append(f"(CASE WHEN json_type(o, '$.{key}') IN ('BIGINT', 'UBIGINT') "
+                        f"THEN TRY_CAST({text} AS INTEGER) END) AS {key}")
+        else:
+            cols.append(f"{utc_time_sql(text)} AS {key}")
+    return (f"SELECT value, received_at, {', '.join(cols)} "
+            f"FROM (SELECT value, received_at, {json_object_sql('value')} AS o FROM {table}) j")
+
+
+DECODED_SESSIONS_SQL = decoded_feed_sql(
+    "session_feed", {"StudentId": "text", "SessionStartTime": "time", "StudentClient": "text"})
+DECODED_FOLLOWS_SQL = decoded_feed_sql(
+    "follow_feed", {"StudentId": "text", "SubjectId": "int", "FollowDate": "time"})
