@@ -1,9 +1,12 @@
 """Profiling and outlier trimming of numeric columns.
 
-Statistics that a filter needs (a standard deviation, a minimum and maximum) are
-computed as scalar subqueries: Spark runs the one-row aggregate once, merges
-subqueries over the same input, and uses the result as a constant in the
-filter. No cross join and no collect of the data.
+Statistics that a filter needs (standard deviations, a minimum and maximum) are
+computed by one aggregate that returns a single row, and enter the filter as
+constants. The frame is therefore read twice, once for the statistics and once
+for the filter; callers pass a frame that is cheap to re-read (a table, a
+snapshot, or per-visitor totals materialised with
+:func:`engagelake.sources.workspace.materialize`). No cross join and no collect of
+the data itself.
 """
 
 from __future__ import annotations
@@ -13,31 +16,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def sigma(df: DataFrame, column: str) -> Column:
-    """Sample standard deviation (divisor n-1) of a column, as a scalar subquery.
+def column_sigmas(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """Sample standard deviation (divisor n-1) of each column in one pass.
 
-    NULL when fewer than two non-NULL values exist.
+    ``None`` for a column with fewer than two non-NULL values.
     """
-    return df.agg(F.stddev_samp(F.col(column).cast("double"))).scalar()
+    row = df.agg(*[F.stddev_samp(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    return {c: (None if row is None or row[c] is None else float(row[c])) for c in columns}
 
 
 def within_bound(df: DataFrame, columns: list[str], k: float = 2.0,
-                 sigmas: dict[str, float] | None = None) -> Column:
+                 sigmas: dict[str, float | None] | None = None) -> Column:
     """True when every column is at most ``k`` times its standard deviation.
 
     The bound counts from zero, not from the mean, and is inclusive. A column whose
     standard deviation is undefined imposes no bound. ``sigmas`` fixes the values
-    instead of computing them.
+    instead of computing them from ``df``.
     """
+    missing = [c for c in columns if not sigmas or c not in sigmas]
+    known = {**(sigmas or {}), **(column_sigmas(df, missing) if missing else {})}
     cond = F.lit(True)
     for c in columns:
-        s = F.lit(float(sigmas[c])) if sigmas and c in sigmas else sigma(df, c)
-        cond = cond & (s.isNull() | (F.col(c).cast("double") <= F.lit(float(k)) * s))
+        if known[c] is not None:
+            cond = cond & (F.col(c).cast("double") <= F.lit(float(k) * float(known[c])))
     return cond
 
 
 def split_outliers(df: DataFrame, columns: list[str] | str, k: float = 2.0,
-                   sigmas: dict[str, float] | None = None) -> tuple[DataFrame, DataFrame]:
+                   sigmas: dict[str, float | None] | None = None) -> tuple[DataFrame, DataFrame]:
     """``(kept, outliers)``: rows within the bound of :func:`within_bound` and the rest.
 
     Together they hold every row with non-NULL values exactly once.
@@ -48,13 +54,13 @@ def split_outliers(df: DataFrame, columns: list[str] | str, k: float = 2.0,
 
 
 def trim_outliers(df: DataFrame, columns: list[str] | str, k: float = 2.0,
-                  sigmas: dict[str, float] | None = None) -> DataFrame:
+                  sigmas: dict[str, float | None] | None = None) -> DataFrame:
     """Rows whose values are all within ``k`` standard deviations of zero."""
     return split_outliers(df, columns, k, sigmas)[0]
 
 
 def select_outliers(df: DataFrame, columns: list[str] | str, k: float = 2.0,
-                    sigmas: dict[str, float] | None = None) -> DataFrame:
+                    sigmas: dict[str, float | None] | None = None) -> DataFrame:
     """Rows that :func:`trim_outliers` removes."""
     return split_outliers(df, columns, k, sigmas)[1]
 
@@ -85,11 +91,14 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     """
     spark = df.sparkSession
     x = F.col(column).cast("double")
-    lo_all = df.agg(F.min(x)).scalar()
-    hi_all = df.agg(F.max(x)).scalar()
-    start = F.when(lo_all == hi_all, lo_all - F.lit(0.5)).otherwise(lo_all)
-    stop = F.when(lo_all == hi_all, hi_all + F.lit(0.5)).otherwise(hi_all)
-    width = (stop - start) / F.lit(float(bins))
+    bounds = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+    lo_all, hi_all = bounds["lo"], bounds["hi"]
+    if lo_all is None:
+        lo_all = hi_all = 0.0
+    if lo_all == hi_all:
+        lo_all, hi_all = lo_all - 0.5, hi_all + 0.5
+    start = F.lit(float(lo_all))
+    width = F.lit((float(hi_all) - float(lo_all)) / float(bins))
 
     def lo_of(i: Column) -> Column:
         return start + (i - F.lit(1)).cast("double") * width

@@ -22,7 +22,7 @@ from engagelake.plans.page_view_reports import NAMED_CATEGORIES
 from engagelake.plans.sql_fragments import FIXED_TIERS_SQL, KEPT_VISITORS_SQL, VISITOR_TOTALS_SQL
 from engagelake.sources import lake
 from engagelake.sources.tables import TOTAL, VISITOR, page_views
-from engagelake.sources.workspace import new_run_dir
+from engagelake.sources.workspace import materialize, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +38,12 @@ def visitor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitors whose total is within twice the standard deviation of all totals."""
-    return P.trim_outliers(visitor_totals(spark, data_dir), TOTAL)
+    """Visitors whose total is within twice the standard deviation of all totals.
+
+    The totals are materialised once, so page views are scanned and shuffled a
+    single time for both the deviation and the filter.
+    """
+    return P.trim_outliers(materialize(visitor_totals(spark, data_dir)), TOTAL)
 
 
 def describe_visitor_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ TRIM_ACCESS_OUTLIERS_SQL = KEPT_VISITORS_SQL
 
 def select_access_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy visitors that the outlier trim sets aside."""
-    return P.select_outliers(visitor_totals(spark, data_dir), TOTAL)
+    return P.select_outliers(materialize(visitor_totals(spark, data_dir)), TOTAL)
 
 
 SELECT_ACCESS_OUTLIERS_SQL = f"""
@@ -77,7 +81,7 @@ WHERE count_all_access > 2 * (SELECT stddev_samp(count_all_access) FROM ({VISITO
 
 def trim_outliers_multi_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors whose lesson, file and total views are each within twice their own deviation."""
-    matrix = V.named_category_matrix(page_views(spark, data_dir), NAMED_CATEGORIES)
+    matrix = materialize(V.named_category_matrix(page_views(spark, data_dir), NAMED_CATEGORIES))
     return P.trim_outliers(matrix, MULTI_FEATURES)
 
 
@@ -225,7 +229,7 @@ def fit_usage_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_visitors_multi_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means tiers from lesson, file and total views, ordered by total use."""
-    matrix = V.named_category_matrix(page_views(spark, data_dir), NAMED_CATEGORIES)
+    matrix = materialize(V.named_category_matrix(page_views(spark, data_dir), NAMED_CATEGORIES))
     kept = P.trim_outliers(matrix, MULTI_FEATURES)
     _, assigned = _fit_kept(kept, MULTI_FEATURES)
     return assigned.select(VISITOR, *MULTI_FEATURES, F.col("prediction").cast("int"))

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -58,3 +58,14 @@ def ensure_dir(path: str) -> None:
     local = local_path(path)
     if local is not None:
         os.makedirs(local, exist_ok=True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once into the checkpoint folder and continue from that copy.
+
+    Used before a frame is read more than once (statistics, then a filter on
+    them): the upstream scan and shuffle run once, the lineage is cut, and the
+    copy on shared storage survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
