@@ -29,9 +29,14 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def distinct_students(students: DataFrame, key: str = "Id") -> DataFrame:
-    """One row per student id; repeated exports of a student are identical copies."""
-    return students.dropDuplicates([key])
+def distinct_students(students: DataFrame) -> DataFrame:
+    """One row per student: repeated exports of a student are identical copies, so
+    distinct rows of the needed columns are distinct students.
+
+    Project the columns first; the distinct is then a hash aggregate on those
+    columns with a map-side partial step, not a sort.
+    """
+    return students.distinct()
 
 
 def with_student_id(visitors: DataFrame, visitor: str = VISITOR, out: str = "student_id") -> DataFrame:

@@ -187,3 +187,33 @@ TOP_PAGES_SQL = """
 SELECT page_name, count(*) AS views FROM page_views WHERE page_name IS NOT NULL
 GROUP BY page_name ORDER BY views DESC, page_name LIMIT 10
 """
+
+
+def visitor_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide visitor-by-category matrix that the nightly snapshot stores.
+
+    One row per visitor, one column of views per category found in the data
+    (NULL as ``uncategorized``, the empty string as ``blank``, case-colliding
+    names suffixed ``~2``, ...), and ``count_all_access``; the cells of a row sum
+    to its total.
+    """
+    return V.category_matrix(page_views(spark, data_dir))
+
+
+def session_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth of each tracker session: views, distinct page titles, and the first and
+    last readable event time with the span between them in seconds."""
+    pv = page_views(spark, data_dir).where(F.col("session_uuid").isNotNull())
+    at = parse_timestamp(F.col("at"))
+    return (pv.groupBy("session_uuid")
+            .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("page_name").alias("pages"),
+                 F.min(at).alias("first_at"), F.max(at).alias("last_at"))
+            .withColumn("span_seconds", (F.unix_seconds("last_at") - F.unix_seconds("first_at")).cast("bigint")))
+
+
+SESSION_PAGE_VIEWS_SQL = f"""
+SELECT session_uuid, count(*) AS views, count(DISTINCT page_name) AS pages,
+       min({_AT}) AS first_at, max({_AT}) AS last_at,
+       CAST(epoch(max({_AT})) - epoch(min({_AT})) AS BIGINT) AS span_seconds
+FROM page_views WHERE session_uuid IS NOT NULL GROUP BY session_uuid
+"""

@@ -47,3 +47,17 @@ def test_top_k_reports_keep_their_order(spark, data_root, fn):
     data_dir = f"{data_root}/sf0.01"
     sql = getattr(importlib.import_module(fn.__module__), fn.__name__.upper() + "_SQL")
     assert_same(fn(spark, data_dir), duck_connection(data_dir), sql, ordered=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_visitor_category_matrix_agrees_with_long_form(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    wide = page_view_reports.visitor_category_matrix(spark, data_dir)
+    cells = [c for c in wide.columns if c not in ("student_id_client_type", "count_all_access")]
+    assert len({c.lower() for c in wide.columns}) == len(wide.columns)
+    rows = wide.collect()
+    assert all(sum(r[c] for c in cells) == r["count_all_access"] for r in rows)
+    long_rows = page_view_reports.visitor_category_counts(spark, data_dir).count()
+    assert sum(1 for r in rows for c in cells if r[c] > 0) == long_rows
+    totals = {r[0]: r[1] for r in page_view_reports.visitor_access_totals(spark, data_dir).collect()}
+    assert {r["student_id_client_type"]: r["count_all_access"] for r in rows} == totals
