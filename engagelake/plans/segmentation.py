@@ -43,7 +43,7 @@ def kept_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     The totals are materialised once, so page views are scanned and shuffled a
     single time for both the deviation and the filter.
     """
-    return P.trim_outliers(materialize(visitor_totals(spark, data_dir)), TOTAL)
+    return P.trim_outliers(materialize(visitor_totals(spark, data_dir), "visitor_totals"), TOTAL)
 
 
 def describe_visitor_accesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ TRIM_ACCESS_OUTLIERS_SQL = KEPT_VISITORS_SQL
 
 def select_access_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy visitors that the outlier trim sets aside."""
-    return P.select_outliers(materialize(visitor_totals(spark, data_dir)), TOTAL)
+    return P.select_outliers(materialize(visitor_totals(spark, data_dir), "visitor_totals"), TOTAL)
 
 
 SELECT_ACCESS_OUTLIERS_SQL = f"""
@@ -81,7 +81,7 @@ WHERE count_all_access > 2 * (SELECT stddev_samp(count_all_access) FROM ({VISITO
 
 def trim_outliers_multi_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors whose lesson, file and total views are each within twice their own deviation."""
-    matrix = materialize(V.named_category_matrix(page_views(spark, data_dir), NAMED_CATEGORIES))
+    matrix = materialize(V.named_category_matrix(page_views(spark, data_dir), NAMED_CATEGORIES), "visitor_matrix")
     return P.trim_outliers(matrix, MULTI_FEATURES)
 
 
@@ -229,7 +229,7 @@ def fit_usage_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_visitors_multi_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means tiers from lesson, file and total views, ordered by total use."""
-    matrix = materialize(V.named_category_matrix(page_views(spark, data_dir), NAMED_CATEGORIES))
+    matrix = materialize(V.named_category_matrix(page_views(spark, data_dir), NAMED_CATEGORIES), "visitor_matrix")
     kept = P.trim_outliers(matrix, MULTI_FEATURES)
     _, assigned = _fit_kept(kept, MULTI_FEATURES)
     return assigned.select(VISITOR, *MULTI_FEATURES, F.col("prediction").cast("int"))

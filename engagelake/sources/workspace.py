@@ -60,12 +60,14 @@ def ensure_dir(path: str) -> None:
         os.makedirs(local, exist_ok=True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once into the checkpoint folder and continue from that copy.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the checkpoint folder and read it back.
 
     Used before a frame is read more than once (statistics, then a filter on
-    them): the upstream scan and shuffle run once, the lineage is cut, and the
-    copy on shared storage survives the loss of executors.
+    them): the upstream scan and shuffle run exactly once, the lineage is cut, the
+    copy on shared storage survives the loss of executors, and the planner sees
+    its real size when choosing joins.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
