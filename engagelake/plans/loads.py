@@ -14,6 +14,7 @@ from engagelake.functions.names import normalize_column_names, normalized_names
 from engagelake.operators.visitors import category_matrix, visitor_category_counts
 from engagelake.plans.sql_fragments import utc_time_sql
 from engagelake.sources import lake
+from engagelake.sources.dumps import read_json_array_dump, read_json_lines
 from engagelake.sources.relational import CatalogStore, load_relational
 from engagelake.sources.schema import (COURSES, PAGE_VIEW_COLUMNS, PAGE_VIEWS, STUDENTS, SUBJECTS,
                                        SUBSCRIPTIONS, UNIVERSITIES, Dataset, apply_declared_schema)
@@ -48,6 +49,27 @@ def load_dataset(spark: SparkSession, data_dir: str, dataset: Dataset, store=Non
     return store.read(spark, name)
 
 
+def load_json_dump(spark: SparkSession, path: str, dataset: Dataset, store, table: str | None = None) -> int:
+    """Load an entity dump file (one JSON array of records per line) into a relational table.
+
+    The read is strict: a line that is not valid JSON or a value of the wrong type
+    fails the load before the old table is touched. Returns the rows loaded.
+    """
+    raw = read_json_array_dump(spark, path, dataset, strict=True, parse_dates=False)
+    return load_relational(raw, dataset, store, table)
+
+
+def ingest_json_events(spark: SparkSession, path: str, dataset: Dataset, lake_path: str,
+                       replace_days: bool = False) -> int:
+    """Ingest a file or folder of JSON event records (one per line) into the lake.
+
+    Records are read leniently: a field of the wrong type or a broken line becomes
+    NULLs rather than failing the ingest.
+    """
+    raw = read_json_lines(spark, path, dataset, strict=False, parse_dates=False)
+    return ingest_events(raw, dataset, lake_path, replace_days)
+
+
 def load_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student register with a typed ``RegisteredDate`` (UTC; unreadable text is NULL)."""
     return load_dataset(spark, data_dir, STUDENTS)

@@ -14,23 +14,26 @@ from engagelake.sources.schema import Dataset, apply_date_rule
 
 
 def read_json_array_dump(spark: SparkSession, path: str, dataset: Dataset,
-                         strict: bool = True, multi_line: bool = False) -> DataFrame:
+                         strict: bool = True, multi_line: bool = False, parse_dates: bool = True) -> DataFrame:
     """One row per element of each JSON array line.
 
     Missing keys give NULL and extra keys are ignored; an empty array gives no row.
     With ``strict`` a line that is not valid JSON, or a value that does not fit its
     declared type, fails the read (``FAILFAST``); otherwise the bad field or line
     reads as NULL. ``multi_line`` reads a pretty-printed array spanning lines
-    (then each file holds exactly one array).
+    (then each file holds exactly one array). With ``parse_dates=False`` time
+    columns stay text, for jobs that apply the declared schema themselves.
     """
     reader = (spark.read.schema(dataset.read_schema())
               .option("mode", "FAILFAST" if strict else "PERMISSIVE"))
     if multi_line:
         reader = reader.option("multiLine", "true")
-    return apply_date_rule(reader.json(path), dataset)
+    df = reader.json(path)
+    return apply_date_rule(df, dataset) if parse_dates else df
 
 
-def read_json_lines(spark: SparkSession, path: str, dataset: Dataset, strict: bool = False) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, dataset: Dataset, strict: bool = False,
+                    parse_dates: bool = True) -> DataFrame:
     """A file or folder of JSON records, one per line, under the declared schema.
 
     Lenient by default: a field of the wrong kind reads as NULL, a broken line as
@@ -38,4 +41,5 @@ def read_json_lines(spark: SparkSession, path: str, dataset: Dataset, strict: bo
     """
     reader = (spark.read.schema(dataset.read_schema())
               .option("mode", "FAILFAST" if strict else "PERMISSIVE"))
-    return apply_date_rule(reader.json(path), dataset)
+    df = reader.json(path)
+    return apply_date_rule(df, dataset) if parse_dates else df

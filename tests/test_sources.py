@@ -107,3 +107,39 @@ def test_snapshot_is_per_run_date(spark, scratch):
     assert lake.snapshot_path(scratch, "m", "2026-10-01").endswith("/m/2026/10/01")
     assert lake.read_snapshot(spark, scratch, "m", "2026-10-01").count() == 2
     assert lake.read_snapshot(spark, scratch, "m", "2026-10-02").count() == 5
+
+
+def test_json_dump_load_keeps_old_table_on_bad_line(spark, scratch):
+    from engagelake.plans.loads import load_json_dump
+
+    store = CatalogStore(location=os.path.join(scratch, "rel"))
+    good = write_lines(scratch, "courses.json", ['[{"Id":1,"Name":"Álgebra"},{"Id":2}]', "[]"])
+    assert load_json_dump(spark, good, COURSES, store, "dump_test") == 2
+    bad = write_lines(scratch, "bad.json", ['[{"Id":1},{"Id":"x"}]'])
+    with pytest.raises(Exception):
+        load_json_dump(spark, bad, COURSES, store, "dump_test")
+    broken = write_lines(scratch, "broken.json", ['[{"Id":3}', '[{"Id":4}]'])
+    with pytest.raises(Exception):
+        load_json_dump(spark, broken, COURSES, store, "dump_test")
+    assert rows(store.read(spark, "dump_test")) == [(1, "Álgebra"), (2, None)]
+
+
+def test_json_event_log_into_lake(spark, scratch):
+    from engagelake.plans.loads import ingest_json_events, lake_schema
+
+    # Tracker records made up for the test, with spaced column names as some trackers send them.
+    events = Dataset("events", (("Page Category", "string"), ("at", "timestamp"), ("nth", "integer"),
+                                ("studentId_clientType", "string")), "at", "yyyy-MM-dd HH:mm:ss")
+    path = write_lines(scratch, "events.json", [
+        '{"Page Category": "lesson", "at": "2026-09-01 10:00:00.5", "nth": 1, "studentId_clientType": "1@web"}',
+        '{"Page Category": "file", "at": "2026-09-02T10:00:00Z", "nth": "two", "studentId_clientType": "1@web"}',
+        '{broken',
+    ])
+    lake_path = os.path.join(scratch, "lake")
+    assert ingest_json_events(spark, path, events, lake_path) == 3
+    back = lake.read_lake(spark, lake_path, lake_schema(events))
+    assert back.columns == ["Page_Category", "at", "nth", "studentId_clientType", "year", "month", "day"]
+    got = sorted((tuple(r) for r in back.collect()), key=repr)
+    assert (("lesson", dt.datetime(2026, 9, 1, 10, 0), 1, "1@web", 2026, 9, 1)) in got
+    assert (("file", None, None, "1@web", None, None, None)) in got
+    assert ((None, None, None, None, None, None, None)) in got
