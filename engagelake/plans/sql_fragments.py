@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the reports.
+"""DuckDB SQL fragments shared by the SQL statements of the reports.
 
-The reference SQL states each report's result independently of Spark, over the
+The DuckDB SQL states each report's result independently of Spark, over the
 raw tables registered as views under their own names; the tests compare the
 Spark jobs with it.
 """

@@ -3,7 +3,7 @@
 import pytest
 
 from engagelake.plans import page_view_reports, segmentation
-from oracle import duck_connection
+from duckdb_compare import duck_connection
 from engagelake.plans.sql_fragments import KEPT_VISITORS_SQL, VISITOR_TOTALS_SQL, utc_time_sql
 
 FOLDERS = ["sf0.01", "odd"]

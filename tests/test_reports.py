@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 from engagelake.plans import engagement_reports, feeds, loads, page_view_reports, register_reports, segmentation
-from oracle import assert_same, duck_connection
+from duckdb_compare import assert_same, duck_connection
 
 MODULES = (page_view_reports, segmentation, register_reports, engagement_reports, loads, feeds)
 
@@ -25,7 +25,7 @@ def report_pairs():
 PAIRS = report_pairs()
 
 
-def test_every_report_module_has_reference_sql():
+def test_every_report_has_duckdb_sql():
     assert len(PAIRS) >= 55
 
 
