@@ -64,7 +64,7 @@ def decoded_feed_sql(table: str, fields: dict[str, str]) -> str:
                         f"THEN TRY_CAST({text} AS INTEGER) END) AS {key}")
         else:
             cols.append(f"{utc_time_sql(text)} AS {key}")
-    return (f"SELECT value, received_at, {', '.join(cols)} "
+    return (f"SELECT value, timezone('UTC', received_at) AS received_at, {', '.join(cols)} "
             f"FROM (SELECT value, received_at, {json_object_sql('value')} AS o FROM {table}) j")
 
 
