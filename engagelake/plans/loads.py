@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -184,17 +185,24 @@ GROUP BY 1, 2
 
 
 def refresh(spark: SparkSession, data_dir: str, base: str, run_date: dt.date | str = DEFAULT_RUN_DATE,
-            store=None) -> list[tuple[str, int]]:
+            store=None, parallel_loads: int = 4) -> list[tuple[str, int]]:
     """Nightly refresh into ``base``: the four lists, then payments, then events, then the matrix.
 
-    Relational tables are replaced, the lake days present in the input are
-    replaced (so a rerun never doubles a day) and the matrix snapshot of
-    ``run_date`` is rebuilt from the whole lake. Returns ``(dataset, rows)``.
+    The four reference loads are independent and run as concurrent Spark jobs
+    (``parallel_loads`` at a time); payments follow. Relational tables are
+    replaced, the lake days present in the input are replaced (so a rerun never
+    doubles a day) and the matrix snapshot of ``run_date`` is rebuilt from the
+    whole lake. Returns ``(dataset, rows)``.
     """
     store = store or catalog_store(spark, f"{base}/relational")
-    counts = []
-    for ds in (STUDENTS, COURSES, UNIVERSITIES, SUBJECTS, SUBSCRIPTIONS):
-        counts.append((ds.name, load_relational(read_table(spark, data_dir, ds.name), ds, store)))
+
+    def load(ds: Dataset) -> tuple[str, int]:
+        return ds.name, load_relational(read_table(spark, data_dir, ds.name), ds, store)
+
+    lists = (STUDENTS, COURSES, UNIVERSITIES, SUBJECTS)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        counts = list(pool.map(load, lists))
+    counts.append(load(SUBSCRIPTIONS))
     lake_path = f"{base}/lake/events"
     counts.append(("events", ingest_events(read_table(spark, data_dir, "page_views"), PAGE_VIEWS,
                                            lake_path, replace_days=True)))
