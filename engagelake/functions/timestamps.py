@@ -19,11 +19,6 @@ DEFAULT_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 DEFAULT_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
-def is_valid_time_text(c: Column | str) -> Column:
-    """True when the text has the accepted shape and names a real UTC time."""
-    return parse_timestamp(c).isNotNull()
-
-
 def parse_timestamp(c: Column | str, pattern: str | None = None) -> Column:
     """Parse time text as a UTC timestamp, NULL when it cannot be read.
 

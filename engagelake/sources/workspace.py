@@ -7,7 +7,6 @@ again. Only a local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,22 +43,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def ensure_dir(path: str) -> None:
-    """Make a local folder (remote stores create folders on write)."""
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-
-
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     """Write ``df`` once as a Parquet table in the checkpoint folder and read it back.
 

@@ -1,11 +1,8 @@
 """Profiling, trimming, tiers and silhouette against brute-force versions."""
 
-import itertools
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from engagelake.operators import profile as P
 from engagelake.operators import tiers as TR
