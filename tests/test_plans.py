@@ -55,3 +55,18 @@ def test_day_range_prunes_partitions(spark, data_root, scratch):
 def test_no_python_evaluation(spark, data_root, fn):
     text = plan(fn(spark, f"{data_root}/sf0.01"))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_lake_write_is_rebalanced_by_day(spark, data_root):
+    from engagelake.sources.schema import PAGE_VIEWS, apply_declared_schema
+    from engagelake.sources import lake as lake_io
+
+    typed = lake_io.with_date_parts(apply_declared_schema(page_views(spark, f"{data_root}/sf0.001"), PAGE_VIEWS,
+                                                          strict=False), "at")
+    text = plan(typed.hint("rebalance", *lake_io.PARTITION_COLUMNS))
+    assert "REBALANCE_PARTITIONS_BY_COL" in text and "hashpartitioning(year" in text
+
+
+def test_trimmed_totals_are_read_back_from_parquet(spark, data_root):
+    text = plan(segmentation.trim_access_outliers(spark, f"{data_root}/sf0.01"))
+    assert "Scan parquet" in text and "page_views" not in text

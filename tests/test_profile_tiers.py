@@ -124,3 +124,14 @@ def test_category_matrix_cells_sum_to_total(spark):
 def test_top_k_breaks_ties_by_key(spark):
     df = spark.createDataFrame([("b", 3), ("a", 3), ("c", 5), ("d", 1)], "k string, m bigint")
     assert [r.k for r in top_k(df, "m", "k", 3).collect()] == ["c", "a", "b"]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(0, 500), min_size=1, max_size=40), st.integers(1, 12))
+def test_histogram_bins_cover_every_value(spark, values, bins):
+    rows = P.histogram(values_frame(spark, values), "x", bins=bins).orderBy("bin").collect()
+    assert [r.bin for r in rows] == list(range(1, bins + 1))
+    assert sum(r.n for r in rows) == len(values)
+    for r in rows:
+        inside = [v for v in values if r.lo <= v < r.hi or (r.bin == bins and r.lo <= v)]
+        assert r.n == len(inside)
