@@ -63,3 +63,9 @@ def date_part_columns(ts: Column | str) -> dict[str, Column]:
         "month": F.month(day).cast("int"),
         "day": F.dayofmonth(day).cast("int"),
     }
+
+
+def week_start(day: Column | str) -> Column:
+    """Monday of the ISO week of a date."""
+    d = as_column(day)
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + F.lit(5), F.lit(7)))

@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from engagelake.functions.keys import student_id_of
+from engagelake.functions.timestamps import parse_timestamp, utc_date, utc_month_start, week_start
 from engagelake.operators import tiers as TR
 from engagelake.operators import visitors as V
-from engagelake.operators.enrich import attach_reference, attach_students, with_student_id
+from engagelake.operators.enrich import attach_reference, attach_students, distinct_students, with_student_id
 from engagelake.plans.segmentation import fixed_tiers
 from engagelake.plans.sql_fragments import (DISTINCT_STUDENTS_SQL, FIXED_TIERS_SQL, VISITOR_TOTALS_SQL,
-                                            student_id_sql, whole_number_sql)
+                                            student_id_sql, utc_time_sql, whole_number_sql)
 from engagelake.sources.tables import (CATEGORY, TOTAL, VISITOR, courses, page_views, students,
                                        subscriptions, universities)
 
@@ -214,3 +216,58 @@ SELECT t.student_id_client_type, {student_id_sql('t.student_id_client_type')} AS
 FROM ({VISITOR_TOTALS_SQL}) t
 WHERE NOT EXISTS (SELECT 1 FROM students s WHERE s.Id = {student_id_sql('t.student_id_client_type')})
 """
+
+
+def weekly_active_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct registered students active per week, by registration month.
+
+    A student is active in a week (Monday start, UTC) when any visitor key of the
+    student has a page view with a readable time in it. The cohort is the UTC
+    month of the registration time; unreadable registration times form the NULL
+    cohort. Page views are reduced to (student, week) pairs before the join.
+    """
+    pv = page_views(spark, data_dir)
+    weeks = (pv.where(F.col(VISITOR).isNotNull())
+             .select(student_id_of(F.col(VISITOR)).alias("student_id"),
+                     week_start(utc_date(parse_timestamp(F.col("at")))).alias("week"))
+             .where(F.col("week").isNotNull()).distinct())
+    cohorts = (students(spark, data_dir)
+               .select("Id", utc_month_start(parse_timestamp(F.col("RegisteredDate"))).alias("cohort"))
+               .distinct())
+    return (weeks.join(cohorts, weeks["student_id"] == cohorts["Id"])
+            .groupBy("cohort", "week").agg(F.count_distinct("Id").alias("students")))
+
+
+WEEKLY_ACTIVE_BY_COHORT_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT {student_id_sql('student_id_client_type')} AS student_id,
+         CAST(date_trunc('week', {utc_time_sql('"at"')}) AS DATE) AS week
+  FROM page_views WHERE student_id_client_type IS NOT NULL AND {utc_time_sql('"at"')} IS NOT NULL),
+c AS (SELECT DISTINCT Id, CAST(date_trunc('month', {utc_time_sql('RegisteredDate')}) AS DATE) AS cohort FROM students)
+SELECT c.cohort, w.week, count(DISTINCT c.Id) AS students FROM w JOIN c ON w.student_id = c.Id GROUP BY 1, 2
+"""
+
+
+def paying_share_by_signup_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered students, paying students and their share per sign-up source.
+
+    A student pays when some payment row carries its id exactly. Repeated
+    register rows count once; the sign-up source is taken as stored, NULL its own
+    group.
+    """
+    register = distinct_students(students(spark, data_dir).select("Id", "SignupSource"))
+    payers = (subscriptions(spark, data_dir).where(F.col("StudentId").isNotNull())
+              .select(F.col("StudentId").alias("_payer")).distinct())
+    flagged = register.join(payers, register["Id"] == payers["_payer"], "left")
+    return (flagged.groupBy("SignupSource")
+            .agg(F.count_distinct("Id").alias("students"), F.count_distinct("_payer").alias("payers"))
+            .withColumn("paying_share", F.col("payers").cast("double") / F.col("students")))
+
+
+PAYING_SHARE_BY_SIGNUP_SOURCE_SQL = f"""
+SELECT SignupSource, count(DISTINCT Id) AS students,
+       count(DISTINCT CASE WHEN EXISTS (SELECT 1 FROM subscriptions p WHERE p.StudentId = s.Id) THEN Id END) AS payers,
+       CAST(count(DISTINCT CASE WHEN EXISTS (SELECT 1 FROM subscriptions p WHERE p.StudentId = s.Id) THEN Id END) AS DOUBLE)
+         / count(DISTINCT Id) AS paying_share
+FROM ({DISTINCT_STUDENTS_SQL}) s GROUP BY SignupSource
+"""
