@@ -37,15 +37,25 @@ def start_quarantine(lines: DataFrame, sink: str, checkpoint: str,
     return start_append(rejected_lines(lines), sink, checkpoint, trigger)
 
 
-def dedupe_decoded(decoded: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the first arrival of each key; rows with a NULL key part other than the
-    listed nullable ones must be filtered by the caller.
+def dedupe_decoded(decoded: DataFrame, keys: list[str], spread_by: str | None = None,
+                   salts: int = 16) -> DataFrame:
+    """Keep the first arrival of each key (NULL key parts compare equal).
 
     The streaming state holds one entry per distinct key for the life of the
-    query, so a copy resent days later is still recognised. Use the RocksDB state
+    query, so a copy resent days later is still recognised; use the RocksDB state
     store on large feeds to keep that state off the JVM heap.
+
+    Streaming deduplication has no map-side step, so all copies of a key would
+    meet in one task. With ``spread_by`` (a column that differs between copies,
+    such as the arrival time) a first deduplication on the key plus a salt taken
+    from that column spreads a much-resent key over ``salts`` tasks; at most
+    ``salts`` copies of a key ever reach the final deduplication. The salt column
+    is dropped from the result; ``spread_by`` is kept.
     """
-    return decoded.dropDuplicates(keys)
+    if spread_by is None or salts <= 1:
+        return decoded.dropDuplicates(keys)
+    salted = decoded.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)))
+    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(keys).drop("_salt")
 
 
 def non_null(df: DataFrame, columns: list[str]) -> DataFrame:
