@@ -39,8 +39,9 @@ def load_dataset(spark: SparkSession, data_dir: str, dataset: Dataset, store=Non
                  table: str | None = None) -> DataFrame:
     """Load the raw table named like the dataset into a relational table, replacing it.
 
-    The load is strict: every row is read and validated first, and a value that
-    does not fit its declared type fails the load before the old table is touched.
+    The load is strict: the columns that need a type conversion are validated
+    first, and a value that does not fit its declared type fails the load before
+    the old table is touched.
     Returns the loaded table as read back from the store.
     """
     store = store or catalog_store(spark, new_run_dir(spark, "relational"))
@@ -57,7 +58,7 @@ def load_json_dump(spark: SparkSession, path: str, dataset: Dataset, store, tabl
     fails the load before the old table is touched. Returns the rows loaded.
     """
     raw = read_json_array_dump(spark, path, dataset, strict=True, parse_dates=False)
-    return load_relational(raw, dataset, store, table)
+    return load_relational(raw, dataset, store, table, validate="all")
 
 
 def ingest_json_events(spark: SparkSession, path: str, dataset: Dataset, lake_path: str,

@@ -7,7 +7,7 @@ A store replaces a whole table on each load. Two stores are provided:
 * :class:`CatalogStore` writes a Spark catalog table backed by Parquet files under
   a given folder, for clusters where the relational layer is Spark SQL itself.
 
-:func:`load_relational` validates every row before it touches the old table, so a
+:func:`load_relational` validates the rows before it touches the old table, so a
 bad dump leaves the previous table intact.
 """
 
@@ -93,13 +93,31 @@ def validate_rows(df: DataFrame) -> int:
     return int(obs.get["rows"])
 
 
-def load_relational(raw: DataFrame, dataset: Dataset, store, table: str | None = None) -> int:
+def cast_columns(raw: DataFrame, dataset: Dataset) -> list[str]:
+    """Declared columns whose values must be converted from the raw type, so can fail."""
+    present = {f.name: f.dataType for f in raw.schema.fields}
+    return [f.name for f in dataset.read_schema().fields
+            if f.name in present and present[f.name] != f.dataType]
+
+
+def load_relational(raw: DataFrame, dataset: Dataset, store, table: str | None = None,
+                    validate: str = "casts") -> int:
     """Shape ``raw`` by the declared schema (strict), validate it, then replace the table.
 
-    Returns the number of rows loaded. If any row fails to read, the error is
-    raised during validation and the old table is left as it was.
+    ``validate='casts'`` evaluates only the columns that need a type conversion (a
+    columnar source then reads just those columns, and a frame that needs none is
+    not read twice); ``validate='all'`` evaluates every row and column, for
+    sources such as JSON text where any line can be malformed. A value that does
+    not fit fails the load before the old table is touched. Returns the number of
+    rows written, counted while writing.
     """
     typed = apply_declared_schema(raw, dataset, strict=True)
-    rows = validate_rows(typed)
-    store.write(typed, table or dataset.name)
-    return rows
+    if validate == "all":
+        validate_rows(typed)
+    else:
+        checks = cast_columns(raw, dataset)
+        if checks:
+            validate_rows(typed.select(*checks))
+    obs = Observation("load")
+    store.write(typed.observe(obs, F.count(F.lit(1)).alias("rows")), table or dataset.name)
+    return int(obs.get["rows"])

@@ -143,3 +143,12 @@ def test_json_event_log_into_lake(spark, scratch):
     assert (("lesson", dt.datetime(2026, 9, 1, 10, 0), 1, "1@web", 2026, 9, 1)) in got
     assert (("file", None, None, "1@web", None, None, None)) in got
     assert ((None, None, None, None, None, None, None)) in got
+
+
+def test_only_converted_columns_are_validated(spark):
+    from engagelake.sources.relational import cast_columns
+
+    df = spark.createDataFrame([(1, "a")], "Id bigint, Name string")
+    assert cast_columns(df, COURSES) == ["Id"]
+    text = spark.createDataFrame([("1", None)], "Id string, RegisteredDate string")
+    assert cast_columns(text, STUDENTS) == []
