@@ -135,3 +135,16 @@ def test_histogram_bins_cover_every_value(spark, values, bins):
     for r in rows:
         inside = [v for v in values if r.lo <= v < r.hi or (r.bin == bins and r.lo <= v)]
         assert r.n == len(inside)
+
+
+def test_matrix_with_dotted_and_spaced_categories_round_trips(spark, scratch):
+    from engagelake.sources import lake
+
+    df = spark.createDataFrame([("1@web", "b.c"), ("1@web", "d e"), ("2@ios", "d e"), ("2@ios", "")],
+                               "student_id_client_type string, page_category string")
+    m = category_matrix(df)
+    assert m.columns == ["student_id_client_type", "blank", "b.c", "d e", "count_all_access"]
+    assert lake.write_snapshot(m, scratch, "user_categories", "2026-10-01") == 2
+    back = lake.read_snapshot(spark, scratch, "user_categories", "2026-10-01")
+    got = {r[0]: tuple(r[1:]) for r in back.collect()}
+    assert back.columns == m.columns and got == {"1@web": (0, 1, 1, 2), "2@ios": (1, 0, 1, 2)}
