@@ -104,10 +104,10 @@ def category_matrix(page_views: DataFrame, values: list[str | None] | None = Non
 
 
 def top_k(df: DataFrame, measure: str, key: str | Column, k: int = 10) -> DataFrame:
-    """The ``k`` rows with the largest ``measure``, ties by ``key`` ascending.
+    """The ``k`` rows with the largest ``measure``, ties by ``key`` ascending (NULL last).
 
     Planned as ``TakeOrderedAndProject``: each task keeps its own top k and only
     those reach the final merge.
     """
     key_col = F.col(key) if isinstance(key, str) else key
-    return df.orderBy(F.col(measure).desc(), key_col.asc()).limit(k)
+    return df.orderBy(F.col(measure).desc(), key_col.asc_nulls_last()).limit(k)

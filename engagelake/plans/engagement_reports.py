@@ -59,17 +59,17 @@ def top_courses_for_tier(spark: SparkSession, data_dir: str, tier: int = 2, k: i
 
 TOP_COURSES_FOR_TIER_SQL = f"""
 SELECT Name, CAST(sum(count_all_access) AS BIGINT) AS count FROM ({_TIERED_COURSES_SQL}) x
-WHERE prediction = 2 GROUP BY Name ORDER BY count DESC, Name LIMIT 10
+WHERE prediction = 2 GROUP BY Name ORDER BY count DESC, Name NULLS LAST LIMIT 10
 """
 
 
 def engagement_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per course name split by tier (Infrequent, Moderated, Frequent), by name."""
-    return TR.tier_sums(_tiered_courses(spark, data_dir), ["Name"], TOTAL).orderBy("Name")
+    return TR.tier_sums(_tiered_courses(spark, data_dir), ["Name"], TOTAL).orderBy(F.col("Name").asc_nulls_last())
 
 
 ENGAGEMENT_BY_COURSE_SQL = f"""
-SELECT Name, {_TIER_SUMS_SQL} FROM ({_TIERED_COURSES_SQL}) x GROUP BY Name ORDER BY Name
+SELECT Name, {_TIER_SUMS_SQL} FROM ({_TIERED_COURSES_SQL}) x GROUP BY Name ORDER BY Name NULLS LAST
 """
 
 
@@ -147,7 +147,7 @@ JOIN courses c ON {whole_number_sql('s.CourseId')} = c.Id
 
 TOP_COURSES_BY_ACCESSES_SQL = f"""
 SELECT Name, CAST(sum(count_all_access) AS BIGINT) AS views FROM ({_VISITOR_COURSES_SQL}) x
-GROUP BY Name ORDER BY views DESC, Name LIMIT 10
+GROUP BY Name ORDER BY views DESC, Name NULLS LAST LIMIT 10
 """
 
 
