@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from engagelake.functions import as_column
 
-# The accepted shape of time text: date, space, time, optional 1-6 digit fraction.
-DEFAULT_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+# The accepted shape of time text: date (year 0001 or later), space, time, optional 1-6 digit fraction.
+DEFAULT_TIME_TEXT = r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 DEFAULT_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -24,7 +24,8 @@ def parse_timestamp(c: Column | str, pattern: str | None = None) -> Column:
 
     With no ``pattern`` the strict default rule applies: the whole text must be
     ``yyyy-MM-dd HH:mm:ss`` plus an optional fraction of one to six digits, which
-    is truncated to the second, and it must name a real calendar time. A custom
+    is truncated to the second, and it must name a real calendar time (the
+    Gregorian calendar has no year 0). A custom
     Spark datetime ``pattern`` is parsed with ``try_to_timestamp`` in the session
     time zone.
     """

@@ -10,6 +10,7 @@ def utc_time_sql(column: str) -> str:
     """Time text to TIMESTAMP by the strict rule, NULL when it does not read."""
     return (
         f"(CASE WHEN regexp_full_match({column}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?') "
+        f"AND substr({column}, 1, 4) <> '0000' "
         f"THEN try_strptime(substr({column}, 1, 19), '%Y-%m-%d %H:%M:%S') END)"
     )
 

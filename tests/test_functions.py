@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +27,7 @@ def test_parse_timestamp_accepts_seconds_and_drops_fractions(spark):
 @pytest.mark.parametrize("text", [
     "2017-02-30 00:00:00", "0000-00-00 00:00:00", "2017-11-16", "2017-11-16T10:05:09Z", "junk", "N/A", "",
     "2017-11-16 10:05:09.1234567", " 2017-11-16 10:05:09", "2017-11-16 10:05:09\n", "2017-11-16 24:00:00",
-    "31/12/2026 23:59", None,
+    "31/12/2026 23:59", "0000-01-01 00:00:00", None,
 ])
 def test_parse_timestamp_rejects_other_text(spark, text):
     assert one_column(spark, [text]).select(parse_timestamp("c")).first()[0] is None
@@ -90,3 +92,41 @@ def test_normalized_names():
 def test_normalize_column_names(spark):
     df = spark.createDataFrame([(1, 2)], "`Page Category` int, nth int")
     assert normalize_column_names(df).columns == ["Page_Category", "nth"]
+
+
+def python_reading(text):
+    """The time rule in plain Python: the shape, then a real Gregorian date and time."""
+    import re
+
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?", text, flags=re.ASCII)
+    if not m:
+        return None
+    try:
+        return dt.datetime(*(int(g) for g in m.groups()[:6]))
+    except ValueError:
+        return None
+
+
+PARTS = st.tuples(
+    st.sampled_from(["0000", "0001", "1970", "2024", "2026", "9999", "202", "20261"]),
+    st.sampled_from(["00", "01", "02", "09", "12", "13", "1"]),
+    st.sampled_from(["00", "01", "28", "29", "30", "31", "32"]),
+    st.sampled_from(["00", "09", "23", "24"]),
+    st.sampled_from(["00", "59", "60"]),
+    st.sampled_from(["00", "30", "59", "60"]),
+    st.sampled_from(["", ".1", ".123", ".123456", ".1234567", ".", ".x"]),
+    st.sampled_from([" ", "T", "  "]),
+    st.sampled_from(["", " ", "Z", "\n", "+00:00"]),
+)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(PARTS, min_size=1, max_size=40))
+def test_parse_timestamp_matches_python(spark, parts):
+    texts = [f"{y}-{mo}-{d}{sep}{h}:{mi}:{s}{frac}{tail}" for y, mo, d, h, mi, s, frac, sep, tail in parts]
+    got = [r[0] for r in one_column(spark, texts).select(parse_timestamp("c").isNull()).collect()]
+    assert got == [python_reading(t) is None for t in texts]
+    readable = [t for t in texts if python_reading(t) is not None]
+    if readable:
+        values = [r[0] for r in one_column(spark, readable).select(parse_timestamp("c")).collect()]
+        assert values == [python_reading(t) for t in readable]
