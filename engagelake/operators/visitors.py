@@ -85,22 +85,30 @@ def discover_categories(page_views: DataFrame, category: str = CATEGORY,
 
 def category_matrix(page_views: DataFrame, values: list[str | None] | None = None,
                     visitor: str = VISITOR, category: str = CATEGORY, total: str = TOTAL,
-                    max_values: int = 10_000) -> DataFrame:
+                    max_values: int = 10_000, measure: str | None = None) -> DataFrame:
     """Wide matrix ``(visitor, <one column per category>, count_all_access)``.
 
     Categories are ``values`` or, when omitted, all values found in the data.
     Cells count views, 0 when none; NULL categories count under
     ``uncategorized``. Views without a visitor are left out. One shared scan and
-    one aggregate produce both the cells and the total.
+    one aggregate produce both the cells and the total. With ``measure`` the input
+    holds pre-counted rows (such as a daily rollup) and the cells sum that column.
     """
     if values is None:
         values = discover_categories(page_views, category, max_values)
     names = category_column_names(values, (visitor, total))
     cat = F.col(category)
-    cells = [F.count_if(cat.eqNullSafe(F.lit(v)) if v is not None else cat.isNull()).alias(n)
-             for v, n in zip(values, names)]
+    matches = [cat.eqNullSafe(F.lit(v)) if v is not None else cat.isNull() for v in values]
+    if measure is None:
+        cells = [F.count_if(m).alias(n) for m, n in zip(matches, names)]
+        overall = F.count(F.lit(1))
+    else:
+        amount = F.col(measure).cast("bigint")
+        cells = [F.coalesce(F.sum(F.when(m, amount).otherwise(F.lit(0))), F.lit(0)).cast("bigint").alias(n)
+                 for m, n in zip(matches, names)]
+        overall = F.coalesce(F.sum(amount), F.lit(0)).cast("bigint")
     return (known_visitors(page_views, visitor)
-            .groupBy(visitor).agg(*cells, F.count(F.lit(1)).alias(total)))
+            .groupBy(visitor).agg(*cells, overall.alias(total)))
 
 
 def top_k(df: DataFrame, measure: str, key: str | Column, k: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from engagelake.functions.names import normalize_column_names, normalized_names
@@ -19,7 +20,7 @@ from engagelake.sources.dumps import read_json_array_dump, read_json_lines
 from engagelake.sources.relational import CatalogStore, load_relational
 from engagelake.sources.schema import (COURSES, PAGE_VIEW_COLUMNS, PAGE_VIEWS, STUDENTS, SUBJECTS,
                                        SUBSCRIPTIONS, UNIVERSITIES, Dataset, apply_declared_schema)
-from engagelake.sources.tables import read_table
+from engagelake.sources.tables import CATEGORY, VISITOR, read_table
 from engagelake.sources.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -109,6 +110,17 @@ SELECT StudentId, {utc_time_sql('PaymentDate')} AS PaymentDate, PlanType FROM su
 """
 
 
+def _ingest(raw: DataFrame, dataset: Dataset, path: str, replace_days: bool) -> lake.LakeWrite:
+    if dataset.date_column is None:
+        raise ValueError(f"dataset {dataset.name!r} needs a date rule to be written into the lake")
+    typed = apply_declared_schema(raw, dataset, strict=False)
+    typed = lake.with_date_parts(typed, dataset.date_column)
+    typed = normalize_column_names(typed)
+    written = lake.write_lake_days(typed, path, replace_days=replace_days)
+    log.info("ingested %d rows into %s (%d days)", written.rows, path, len(written.days))
+    return written
+
+
 def ingest_events(raw: DataFrame, dataset: Dataset, path: str, replace_days: bool = False) -> int:
     """Shape raw events by the declared schema and write them into the lake.
 
@@ -118,14 +130,7 @@ def ingest_events(raw: DataFrame, dataset: Dataset, path: str, replace_days: boo
     ``replace_days`` the days present in the input are replaced. Returns the
     number of rows written.
     """
-    if dataset.date_column is None:
-        raise ValueError(f"dataset {dataset.name!r} needs a date rule to be written into the lake")
-    typed = apply_declared_schema(raw, dataset, strict=False)
-    typed = lake.with_date_parts(typed, dataset.date_column)
-    typed = normalize_column_names(typed)
-    rows = lake.write_lake(typed, path, replace_days=replace_days)
-    log.info("ingested %d rows into %s", rows, path)
-    return rows
+    return _ingest(raw, dataset, path, replace_days).rows
 
 
 def lake_schema(dataset: Dataset) -> T.StructType:
@@ -185,15 +190,38 @@ GROUP BY 1, 2
 """
 
 
+def update_daily_rollup(spark: SparkSession, lake_path: str, rollup_path: str,
+                        days: list[tuple[int | None, int | None, int | None]]) -> int:
+    """Recount views per (visitor, category, event day) for the given lake days.
+
+    Only those day folders of the lake are read (partition pruning) and only those
+    days of the rollup are replaced, so a nightly run costs the new days, not the
+    whole history. Returns the number of rollup rows written.
+    """
+    if not days:
+        return 0
+    events = lake.read_lake(spark, lake_path, lake_events_schema()).where(lake.days_filter(days))
+    rollup = (events.where(F.col(VISITOR).isNotNull())
+              .groupBy(VISITOR, CATEGORY, *lake.PARTITION_COLUMNS)
+              .agg(F.count(F.lit(1)).alias("views")))
+    return lake.write_lake(rollup, rollup_path, replace_days=True)
+
+
+ROLLUP_SCHEMA = T.StructType([T.StructField(VISITOR, T.StringType()), T.StructField(CATEGORY, T.StringType()),
+                              T.StructField("views", T.LongType())])
+
+
 def refresh(spark: SparkSession, data_dir: str, base: str, run_date: dt.date | str = DEFAULT_RUN_DATE,
             store=None, parallel_loads: int = 4) -> list[tuple[str, int]]:
     """Nightly refresh into ``base``: the four lists, then payments, then events, then the matrix.
 
     The four reference loads are independent and run as concurrent Spark jobs
     (``parallel_loads`` at a time); payments follow. Relational tables are
-    replaced, the lake days present in the input are replaced (so a rerun never
-    doubles a day) and the matrix snapshot of ``run_date`` is rebuilt from the
-    whole lake. Returns ``(dataset, rows)``.
+    replaced and the lake days present in the input are replaced, so a rerun never
+    doubles a day. Views per (visitor, category, day) are recounted for those
+    days only into a day-partitioned rollup, and the all-history matrix snapshot
+    of ``run_date`` is summed from the rollup instead of re-reading every event.
+    Returns ``(dataset, rows)``.
     """
     store = store or catalog_store(spark, f"{base}/relational")
 
@@ -205,11 +233,14 @@ def refresh(spark: SparkSession, data_dir: str, base: str, run_date: dt.date | s
         counts = list(pool.map(load, lists))
     counts.append(load(SUBSCRIPTIONS))
     lake_path = f"{base}/lake/events"
-    counts.append(("events", ingest_events(read_table(spark, data_dir, "page_views"), PAGE_VIEWS,
-                                           lake_path, replace_days=True)))
-    events = lake.read_lake(spark, lake_path, lake_events_schema())
+    written = _ingest(read_table(spark, data_dir, "page_views"), PAGE_VIEWS, lake_path, replace_days=True)
+    counts.append(("events", written.rows))
+    rollup_path = f"{base}/aggregates/visitor_category_days"
+    update_daily_rollup(spark, lake_path, rollup_path, written.days)
+    rollup = spark.read.schema(lake.lake_schema(ROLLUP_SCHEMA)).parquet(rollup_path)
+    matrix = category_matrix(rollup, measure="views")
     counts.append(("user_categories",
-                   lake.write_snapshot(category_matrix(events), f"{base}/snapshots", "user_categories", run_date)))
+                   lake.write_snapshot(matrix, f"{base}/snapshots", "user_categories", run_date)))
     return counts
 
 

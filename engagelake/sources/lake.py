@@ -9,6 +9,7 @@ of the same day replaces that day's snapshot and leaves other days alone.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,16 @@ def with_date_parts(df: DataFrame, ts_column: str) -> DataFrame:
     return df.withColumns(date_part_columns(F.col(ts_column)))
 
 
-def write_lake(df: DataFrame, path: str, mode: str = "append", replace_days: bool = False,
-               max_records_per_file: int | None = None) -> int:
+@dataclass
+class LakeWrite:
+    """Outcome of a lake write: rows written and the days they went to."""
+
+    rows: int
+    days: list[tuple[int | None, int | None, int | None]]
+
+
+def write_lake_days(df: DataFrame, path: str, mode: str = "append", replace_days: bool = False,
+                    max_records_per_file: int | None = None) -> LakeWrite:
     """Write rows into a lake table partitioned by ``year``, ``month``, ``day``.
 
     Rows go to the folder of their own event day; rows without a time go to the
@@ -33,11 +42,13 @@ def write_lake(df: DataFrame, path: str, mode: str = "append", replace_days: boo
     overwrites exactly the days present in ``df`` and keeps every other day, so a
     rerun over the same input is idempotent. The ``rebalance`` hint lets adaptive
     execution split a heavy day over several tasks and merge small ones, so no
-    single task writes a whole day. Returns the number of rows written, counted
-    while writing.
+    single task writes a whole day. The row count and the set of days written
+    are gathered while writing (the day set is as small as the number of days).
     """
     obs = Observation("lake_write")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", *PARTITION_COLUMNS)
+    day = F.struct(*[F.col(c) for c in PARTITION_COLUMNS])
+    counted = (df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(day).alias("days"))
+               .hint("rebalance", *PARTITION_COLUMNS))
     writer = counted.write.partitionBy(*PARTITION_COLUMNS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
@@ -46,7 +57,26 @@ def write_lake(df: DataFrame, path: str, mode: str = "append", replace_days: boo
     else:
         writer = writer.mode(mode)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    result = obs.get
+    days = sorted((tuple(d) for d in result["days"]), key=lambda d: tuple((x is None, x or 0) for x in d))
+    return LakeWrite(int(result["rows"]), days)
+
+
+def write_lake(df: DataFrame, path: str, mode: str = "append", replace_days: bool = False,
+               max_records_per_file: int | None = None) -> int:
+    """:func:`write_lake_days`, returning only the number of rows written."""
+    return write_lake_days(df, path, mode, replace_days, max_records_per_file).rows
+
+
+def days_filter(days: list[tuple[int | None, int | None, int | None]]) -> Column:
+    """Predicate on the partition columns selecting exactly the given days (NULL day included)."""
+    known = [F.struct(*[F.lit(v) for v in d]) for d in days if d[0] is not None]
+    cond = F.lit(False)
+    if known:
+        cond = F.struct(*[F.col(c) for c in PARTITION_COLUMNS]).isin(*known)
+    if any(d[0] is None for d in days):
+        cond = cond | F.col("year").isNull()
+    return cond
 
 
 def lake_schema(data_schema: T.StructType) -> T.StructType:

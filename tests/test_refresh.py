@@ -26,3 +26,29 @@ def test_refresh_twice_changes_nothing(spark, data_root, scratch):
     total = snapshot.agg({"count_all_access": "sum"}).first()[0]
     known = spark.read.parquet(f"{data_dir}/page_views.parquet").where("student_id_client_type IS NOT NULL").count()
     assert total == known
+
+
+def test_rollup_matrix_equals_event_matrix_across_nights(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from engagelake.operators.visitors import category_matrix
+    from engagelake.sources.schema import PAGE_VIEWS
+
+    from engagelake.functions.timestamps import parse_timestamp, utc_date
+
+    raw = spark.read.parquet(f"{data_root}/odd/page_views.parquet")
+    day = utc_date(parse_timestamp("at"))
+    # Each night holds every row of the days it touches; unreadable times all arrive on the second night.
+    early = raw.where(day < F.lit("2026-09-15").cast("date"))
+    late = raw.where(day.isNull() | (day >= F.lit("2026-09-15").cast("date")))
+    lake_path, rollup_path = f"{scratch}/lake", f"{scratch}/rollup"
+    for night in (early, late, late):
+        written = loads._ingest(night, PAGE_VIEWS, lake_path, replace_days=True)
+        loads.update_daily_rollup(spark, lake_path, rollup_path, written.days)
+    rollup = spark.read.schema(lake.lake_schema(loads.ROLLUP_SCHEMA)).parquet(rollup_path)
+    from_rollup = category_matrix(rollup, measure="views")
+    events = lake.read_lake(spark, lake_path, loads.lake_events_schema())
+    from_events = category_matrix(events)
+    assert from_rollup.columns == from_events.columns
+    assert sorted(map(tuple, from_rollup.collect())) == sorted(map(tuple, from_events.collect()))
+    assert events.count() == raw.count()
