@@ -152,3 +152,37 @@ def test_only_converted_columns_are_validated(spark):
     assert cast_columns(df, COURSES) == ["Id"]
     text = spark.createDataFrame([("1", None)], "Id string, RegisteredDate string")
     assert cast_columns(text, STUDENTS) == []
+
+
+class _Recorder:
+    """Stands in for DataFrameWriter / DataFrameReader and records the calls."""
+
+    def __init__(self):
+        self.calls = []
+
+    def __getattr__(self, name):
+        def call(*args):
+            self.calls.append((name, *args))
+            return self
+        return call
+
+
+def test_jdbc_store_options():
+    from types import SimpleNamespace
+
+    from engagelake.sources.relational import JdbcStore
+
+    # Connection settings made up for the test; nothing is connected to.
+    store = JdbcStore("jdbc:postgresql://db.example/analytics", {"user": "etl", "password": "secret-for-test"},
+                      table_prefix="public.", batch_size=5000, write_partitions=16)
+    writer = _Recorder()
+    store.write(SimpleNamespace(write=writer), "students")
+    assert ("format", "jdbc") in writer.calls and ("mode", "overwrite") in writer.calls
+    assert ("option", "dbtable", "public.students") in writer.calls
+    assert ("option", "batchsize", "5000") in writer.calls and ("option", "numPartitions", "16") in writer.calls
+    assert ("option", "user", "etl") in writer.calls and writer.calls[-1] == ("save",)
+    reader = _Recorder()
+    store.read(SimpleNamespace(read=reader), "students", "Id", 1, 1000, 12)
+    assert ("option", "partitionColumn", "Id") in reader.calls
+    assert ("option", "lowerBound", "1") in reader.calls and ("option", "upperBound", "1000") in reader.calls
+    assert ("option", "numPartitions", "12") in reader.calls and reader.calls[-1] == ("load",)
