@@ -23,9 +23,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get().rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     configured = sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not configured:
         if not sc.master.startswith("local"):
@@ -35,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         configured = tempfile.mkdtemp(prefix="engagelake-")
     sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -54,3 +54,34 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (any scheme the cluster supports)."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _filesystem(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def completed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of sub-folders of ``path`` starting with ``prefix`` that hold a ``_SUCCESS`` marker."""
+    hpath, fs = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith(prefix) and fs.exists(marker):
+            names.append(name)
+    return names
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run (never a caller's path)."""
+    hpath, fs = _filesystem(spark, path)
+    fs.delete(hpath, True)

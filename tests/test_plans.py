@@ -1,5 +1,8 @@
 """Physical plans: pruning and pushdown reach the scan, no Python evaluation, the intended operators."""
 
+import contextlib
+import io
+
 import pytest
 
 from engagelake.operators.visitors import category_matrix
@@ -10,7 +13,10 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 
 def plan(df) -> str:
-    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_scan_reads_one_column_and_pushes_not_null(spark, data_root):
