@@ -19,7 +19,8 @@ from engagelake.operators import profile as P
 from engagelake.operators import tiers as TR
 from engagelake.operators import visitors as V
 from engagelake.plans.page_view_reports import NAMED_CATEGORIES
-from engagelake.plans.sql_fragments import FIXED_TIERS_SQL, KEPT_VISITORS_SQL, VISITOR_TOTALS_SQL
+from engagelake.functions.timestamps import parse_timestamp, utc_date
+from engagelake.plans.sql_fragments import FIXED_TIERS_SQL, KEPT_VISITORS_SQL, VISITOR_TOTALS_SQL, utc_time_sql
 from engagelake.sources import lake
 from engagelake.sources.tables import TOTAL, VISITOR, page_views
 from engagelake.sources.workspace import materialize, new_run_dir
@@ -233,3 +234,54 @@ def segment_visitors_multi_feature(spark: SparkSession, data_dir: str) -> DataFr
     kept = P.trim_outliers(matrix, MULTI_FEATURES)
     _, assigned = _fit_kept(kept, MULTI_FEATURES)
     return assigned.select(VISITOR, *MULTI_FEATURES, F.col("prediction").cast("int"))
+
+
+DEFAULT_CUTOFF_DAY = dt.date(2026, 9, 15)
+
+
+def tier_transitions(spark: SparkSession, data_dir: str, cutoff_day: dt.date = DEFAULT_CUTOFF_DAY) -> DataFrame:
+    """How visitors move between fixed usage tiers from an early snapshot to the whole period.
+
+    Two snapshots of per-visitor views are taken over views with a readable time:
+    up to and including ``cutoff_day``, and all days. Each is trimmed at twice its
+    own standard deviation and tiered by the fixed centres. One row per
+    ``(from_tier, to_tier)``: ``from_tier`` is NULL for a visitor with no kept
+    early total (new, or trimmed as heavy), ``to_tier`` NULL for one not kept over
+    the whole period. Both snapshots come from one aggregate of page views.
+    """
+    pv = page_views(spark, data_dir).where(F.col(VISITOR).isNotNull())
+    day = utc_date(parse_timestamp(F.col("at")))
+    cutoff = F.lit(str(cutoff_day)).cast("date")
+    totals = materialize(pv.where(day.isNotNull()).groupBy(VISITOR)
+                         .agg(F.count_if(day <= cutoff).alias("_early"), F.count(F.lit(1)).alias("_all")),
+                         "visitor_period_totals")
+
+    def tiers(column: str, name: str) -> DataFrame:
+        snapshot = totals.where(F.col(column) > 0).select(VISITOR, F.col(column).alias(TOTAL))
+        kept = P.trim_outliers(snapshot, TOTAL)
+        return TR.assign_tiers(kept, [TOTAL], FIXED_CENTRES).select(VISITOR, F.col("prediction").alias(name))
+
+    early, whole = tiers("_early", "from_tier"), tiers("_all", "to_tier")
+    moved = early.join(whole, VISITOR, "full_outer")
+    return moved.groupBy("from_tier", "to_tier").agg(F.count(F.lit(1)).alias("visitors"))
+
+
+_DATED_VISITS_SQL = f"""
+SELECT student_id_client_type AS k, CAST({utc_time_sql('"at"')} AS DATE) AS d FROM page_views
+WHERE student_id_client_type IS NOT NULL AND {utc_time_sql('"at"')} IS NOT NULL
+"""
+
+
+def _period_tiers_sql(condition: str) -> str:
+    totals = f"SELECT k, count(*) AS n FROM ({_DATED_VISITS_SQL}) v WHERE {condition} GROUP BY k"
+    return f"""
+SELECT k, CAST(CASE WHEN n <= 6 THEN 0 WHEN n <= 20 THEN 1 ELSE 2 END AS INTEGER) AS t FROM ({totals}) x
+WHERE (SELECT stddev_samp(n) FROM ({totals}) s) IS NULL OR n <= 2 * (SELECT stddev_samp(n) FROM ({totals}) s)
+"""
+
+
+TIER_TRANSITIONS_SQL = f"""
+SELECT e.t AS from_tier, w.t AS to_tier, count(*) AS visitors
+FROM ({_period_tiers_sql("d <= DATE '2026-09-15'")}) e FULL OUTER JOIN ({_period_tiers_sql("TRUE")}) w ON e.k = w.k
+GROUP BY 1, 2
+"""
