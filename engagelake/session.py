@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins and shuffle
-# widths from runtime statistics, UTC keeps calendar days stable, and the web UI
-# stays off for batch use.
+# Settings the jobs are designed for: adaptive execution re-plans joins and
+# shuffle widths from runtime statistics, UTC keeps calendar days stable, and the
+# web UI stays off for batch use.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (deduplicated sessions, running counts) lives in RocksDB off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
