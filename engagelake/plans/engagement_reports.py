@@ -4,7 +4,7 @@ Visitor totals are computed first (one row per visitor), trimmed and tiered by
 the fixed centres where a report splits by tier, then joined to the distinct
 student register on the student id cut from the visitor key, and only then to
 reference lists. Tiers are per visitor key, so a student seen on two clients can
-fall in two tiers. Reports group by the reference name, so different courses
+fall in two tiers. Reports group by the course or university name, so different courses
 sharing a name merge.
 """
 

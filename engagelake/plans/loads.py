@@ -215,7 +215,7 @@ def refresh(spark: SparkSession, data_dir: str, base: str, run_date: dt.date | s
             store=None, parallel_loads: int = 4) -> list[tuple[str, int]]:
     """Nightly refresh into ``base``: the four lists, then payments, then events, then the matrix.
 
-    The four reference loads are independent and run as concurrent Spark jobs
+    The four list loads are independent and run as concurrent Spark jobs
     (``parallel_loads`` at a time); payments follow. Relational tables are
     replaced and the lake days present in the input are replaced, so a rerun never
     doubles a day. Views per (visitor, category, day) are recounted for those

@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches DuckDB over the raw tables."""
+"""Every report with DuckDB SQL beside it matches that SQL over the raw tables."""
 
 import importlib
 
