@@ -81,11 +81,18 @@ class Dataset:
 
 
 def apply_date_rule(df: DataFrame, dataset: Dataset) -> DataFrame:
-    """Replace the date column by its parsed timestamp, in place (same position)."""
+    """Replace the date column by its parsed timestamp, in place (same position).
+
+    A column that already holds timestamps is kept as it is; wall-clock values
+    without a zone go through their text and are read as UTC.
+    """
     if dataset.date_column is None:
         return df
+    if isinstance(df.schema[dataset.date_column].dataType, T.TimestampType):
+        return df
     pattern = None if dataset.date_format in (None, "yyyy-MM-dd HH:mm:ss") else dataset.date_format
-    return df.withColumn(dataset.date_column, parse_timestamp(F.col(dataset.date_column), pattern))
+    text = F.col(dataset.date_column).cast("string")
+    return df.withColumn(dataset.date_column, parse_timestamp(text, pattern))
 
 
 def _strict_cast(c: Column, name: str, target: T.DataType) -> Column:
@@ -113,7 +120,8 @@ def apply_declared_schema(df: DataFrame, dataset: Dataset, strict: bool = True)
             continue
         c = F.col(f"`{field_.name}`")
         src_type = df.schema[field_.name].dataType
-        if src_type == field_.dataType:
+        typed_date = field_.name == dataset.date_column and isinstance(src_type, T.TimestampType)
+        if src_type == field_.dataType or typed_date:
             cols.append(c.alias(field_.name))
         elif strict:
             cols.append(_strict_cast(c, field_.name, field_.dataType).alias(field_.name))

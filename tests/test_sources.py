@@ -186,3 +186,15 @@ def test_jdbc_store_options():
     assert ("option", "partitionColumn", "Id") in reader.calls
     assert ("option", "lowerBound", "1") in reader.calls and ("option", "upperBound", "1000") in reader.calls
     assert ("option", "numPartitions", "12") in reader.calls and reader.calls[-1] == ("load",)
+
+
+def test_typed_date_column_is_kept(spark):
+    df = spark.createDataFrame([("1", dt.datetime(2020, 1, 2, 3, 4, 5))], "Id string, RegisteredDate timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        out = apply_declared_schema(df, STUDENTS)
+        value = out.first().RegisteredDate
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert value == dt.datetime(2020, 1, 2, 3, 4, 5)
