@@ -15,6 +15,7 @@ import argparse
 import datetime as dt
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable
 
@@ -67,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
+    # Jobs report row counts, centres and silhouettes through the standard logging module.
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = spark or build_session(app_name=f"engagelake-{args.command}")
     if args.command == "refresh":
         counts = loads.refresh(spark, args.data_dir, args.base, args.run_date)
