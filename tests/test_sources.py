@@ -198,3 +198,10 @@ def test_typed_date_column_is_kept(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert value == dt.datetime(2020, 1, 2, 3, 4, 5)
+
+
+def test_multi_line_array_dump(spark, scratch):
+    path = os.path.join(scratch, "pretty.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('[\n  {"Id": 1, "Name": "a"},\n  {"Id": 2,\n   "Name": "b c"}\n]\n')
+    assert rows(read_json_array_dump(spark, path, LIST, multi_line=True)) == [(1, "a"), (2, "b c")]
