@@ -133,7 +133,7 @@ def ingest_events(raw: DataFrame, dataset: Dataset, path: str, replace_days: boo
     return _ingest(raw, dataset, path, replace_days).rows
 
 
-def lake_schema(dataset: Dataset) -> T.StructType:
+def stored_columns(dataset: Dataset) -> T.StructType:
     """Data columns of a dataset as stored in the lake: typed, with normalised names."""
     schema = dataset.final_schema()
     names = normalized_names([f.name for f in schema.fields])
@@ -141,7 +141,7 @@ def lake_schema(dataset: Dataset) -> T.StructType:
 
 
 def lake_events_schema() -> T.StructType:
-    return lake_schema(PAGE_VIEWS)
+    return stored_columns(PAGE_VIEWS)
 
 
 def ingest_page_views(spark: SparkSession, data_dir: str) -> DataFrame:

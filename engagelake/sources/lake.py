@@ -104,7 +104,7 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType | None = None
               first_day: dt.date | str | None = None, last_day: dt.date | str | None = None) -> DataFrame:
     """Read a lake table; ``year``, ``month``, ``day`` come from the folders.
 
-    With ``schema`` (as from :func:`lake_schema`) nothing is inferred. Giving
+    With ``schema`` (the data columns; the day parts are added) nothing is inferred. Giving
     ``first_day``/``last_day`` keeps only those days and prunes the other folders.
     """
     reader = spark.read

@@ -125,7 +125,7 @@ def test_json_dump_load_keeps_old_table_on_bad_line(spark, scratch):
 
 
 def test_json_event_log_into_lake(spark, scratch):
-    from engagelake.plans.loads import ingest_json_events, lake_schema
+    from engagelake.plans.loads import ingest_json_events, stored_columns
 
     # Tracker records made up for the test, with spaced column names as some trackers send them.
     events = Dataset("events", (("Page Category", "string"), ("at", "timestamp"), ("nth", "integer"),
@@ -137,7 +137,7 @@ def test_json_event_log_into_lake(spark, scratch):
     ])
     lake_path = os.path.join(scratch, "lake")
     assert ingest_json_events(spark, path, events, lake_path) == 3
-    back = lake.read_lake(spark, lake_path, lake_schema(events))
+    back = lake.read_lake(spark, lake_path, stored_columns(events))
     assert back.columns == ["Page_Category", "at", "nth", "studentId_clientType", "year", "month", "day"]
     got = sorted((tuple(r) for r in back.collect()), key=repr)
     assert (("lesson", dt.datetime(2026, 9, 1, 10, 0), 1, "1@web", 2026, 9, 1)) in got
