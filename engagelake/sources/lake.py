@@ -34,7 +34,7 @@ class LakeWrite:
 
 
 def write_lake_days(df: DataFrame, path: str, mode: str = "append", replace_days: bool = False,
-                    max_records_per_file: int | None = None) -> LakeWrite:
+                    max_records_per_file: int | None = None, shuffle: bool = True) -> LakeWrite:
     """Write rows into a lake table partitioned by ``year``, ``month``, ``day``.
 
     Rows go to the folder of their own event day; rows without a time go to the
@@ -42,13 +42,19 @@ def write_lake_days(df: DataFrame, path: str, mode: str = "append", replace_days
     overwrites exactly the days present in ``df`` and keeps every other day, so a
     rerun over the same input is idempotent. The ``rebalance`` hint lets adaptive
     execution split a heavy day over several tasks and merge small ones, so no
-    single task writes a whole day. The row count and the set of days written
-    are gathered while writing (the day set is as small as the number of days).
+    single task writes a whole day. With ``shuffle=False`` (for input already
+    grouped by day, such as one log file per day) rows are only sorted by day
+    within each task and no data moves between tasks; each task then writes one
+    file per day it holds. The row count and the set of days written are
+    gathered while writing (the day set is as small as the number of days).
     """
     obs = Observation("lake_write")
     day = F.struct(*[F.col(c) for c in PARTITION_COLUMNS])
-    counted = (df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(day).alias("days"))
-               .hint("rebalance", *PARTITION_COLUMNS))
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(day).alias("days"))
+    if shuffle:
+        counted = counted.hint("rebalance", *PARTITION_COLUMNS)
+    else:
+        counted = counted.sortWithinPartitions(*PARTITION_COLUMNS)
     writer = counted.write.partitionBy(*PARTITION_COLUMNS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
@@ -63,9 +69,9 @@ def write_lake_days(df: DataFrame, path: str, mode: str = "append", replace_days
 
 
 def write_lake(df: DataFrame, path: str, mode: str = "append", replace_days: bool = False,
-               max_records_per_file: int | None = None) -> int:
+               max_records_per_file: int | None = None, shuffle: bool = True) -> int:
     """:func:`write_lake_days`, returning only the number of rows written."""
-    return write_lake_days(df, path, mode, replace_days, max_records_per_file).rows
+    return write_lake_days(df, path, mode, replace_days, max_records_per_file, shuffle).rows
 
 
 def days_filter(days: list[tuple[int | None, int | None, int | None]]) -> Column:

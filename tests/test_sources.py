@@ -205,3 +205,13 @@ def test_multi_line_array_dump(spark, scratch):
     with open(path, "w", encoding="utf-8") as f:
         f.write('[\n  {"Id": 1, "Name": "a"},\n  {"Id": 2,\n   "Name": "b c"}\n]\n')
     assert rows(read_json_array_dump(spark, path, LIST, multi_line=True)) == [(1, "a"), (2, "b c")]
+
+
+def test_lake_write_without_shuffle(spark, scratch):
+    df = spark.createDataFrame([("a", "2026-09-01 10:00:00"), ("b", "2026-09-01 11:00:00"), ("c", "2026-09-02 10:00:00")],
+                               "k string, t string").withColumn("t", F.to_timestamp("t"))
+    parts = lake.with_date_parts(df, "t")
+    written = lake.write_lake_days(parts, os.path.join(scratch, "lake"), shuffle=False, max_records_per_file=1)
+    assert written.rows == 3 and written.days == [(2026, 9, 1), (2026, 9, 2)]
+    back = lake.read_lake(spark, os.path.join(scratch, "lake"))
+    assert rows(back.select("k", "day")) == [("a", 1), ("b", 1), ("c", 2)]
