@@ -70,13 +70,13 @@ def category_column_names(values: list[str | None], reserved: tuple[str, ...] =
 
 
 def discover_categories(page_views: DataFrame, category: str = CATEGORY,
-                        max_values: int = 10_000) -> list[str | None]:
-    """Distinct category values in code-point order (NULL first).
+                        max_values: int = 10_000, visitor: str = VISITOR) -> list[str | None]:
+    """Distinct category values of views with a visitor, in code-point order (NULL first).
 
     Only distinct values reach the driver, at most ``max_values`` of them;
     more is an error, as for Spark's own pivot.
     """
-    rows = (page_views.select(category).distinct()
+    rows = (known_visitors(page_views, visitor).select(category).distinct()
             .orderBy(F.col(category).asc_nulls_first()).limit(max_values + 1).collect())
     if len(rows) > max_values:
         raise ValueError(f"more than {max_values} distinct values in {category!r}; pass the values to keep")
@@ -88,14 +88,15 @@ def category_matrix(page_views: DataFrame, values: list[str | None] | None = Non
                     max_values: int = 10_000, measure: str | None = None) -> DataFrame:
     """Wide matrix ``(visitor, <one column per category>, count_all_access)``.
 
-    Categories are ``values`` or, when omitted, all values found in the data.
+    Categories are ``values`` or, when omitted, all values found on views with a
+    visitor.
     Cells count views, 0 when none; NULL categories count under
     ``uncategorized``. Views without a visitor are left out. One shared scan and
     one aggregate produce both the cells and the total. With ``measure`` the input
     holds pre-counted rows (such as a daily rollup) and the cells sum that column.
     """
     if values is None:
-        values = discover_categories(page_views, category, max_values)
+        values = discover_categories(page_views, category, max_values, visitor)
     names = category_column_names(values, (visitor, total))
     cat = F.col(category)
     matches = [cat.eqNullSafe(F.lit(v)) if v is not None else cat.isNull() for v in values]

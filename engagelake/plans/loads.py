@@ -204,11 +204,14 @@ def update_daily_rollup(spark: SparkSession, lake_path: str, rollup_path: str,
     rollup = (events.where(F.col(VISITOR).isNotNull())
               .groupBy(VISITOR, CATEGORY, *lake.PARTITION_COLUMNS)
               .agg(F.count(F.lit(1)).alias("views")))
-    return lake.write_lake(rollup, rollup_path, replace_days=True)
+    # One zero row without a visitor per day, so a day left with no visitor views is still replaced.
+    placeholders = spark.createDataFrame([(None, None, *d, 0) for d in days],
+                                         lake.lake_schema(ROLLUP_KEYS).add("views", T.LongType()))
+    return lake.write_lake(rollup.unionByName(placeholders), rollup_path, replace_days=True)
 
 
-ROLLUP_SCHEMA = T.StructType([T.StructField(VISITOR, T.StringType()), T.StructField(CATEGORY, T.StringType()),
-                              T.StructField("views", T.LongType())])
+ROLLUP_KEYS = T.StructType([T.StructField(VISITOR, T.StringType()), T.StructField(CATEGORY, T.StringType())])
+ROLLUP_SCHEMA = T.StructType([*ROLLUP_KEYS.fields, T.StructField("views", T.LongType())])
 
 
 def refresh(spark: SparkSession, data_dir: str, base: str, run_date: dt.date | str = DEFAULT_RUN_DATE,

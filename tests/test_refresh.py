@@ -52,3 +52,20 @@ def test_rollup_matrix_equals_event_matrix_across_nights(spark, data_root, scrat
     assert from_rollup.columns == from_events.columns
     assert sorted(map(tuple, from_rollup.collect())) == sorted(map(tuple, from_events.collect()))
     assert events.count() == raw.count()
+
+
+def test_rollup_day_left_without_visitors_is_replaced(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from engagelake.sources.schema import PAGE_VIEWS
+
+    # Page views made up for the test: one day first with a visitor, then re-sent without one.
+    first = spark.createDataFrame([("u1", "2026-09-03 10:00:00", "1@web", "lesson")],
+                                  "uuid string, at string, student_id_client_type string, page_category string")
+    again = first.withColumn("student_id_client_type", F.lit(None).cast("string"))
+    lake_path, rollup_path = f"{scratch}/lake", f"{scratch}/rollup"
+    for night in (first, again):
+        written = loads._ingest(night, PAGE_VIEWS, lake_path, replace_days=True)
+        loads.update_daily_rollup(spark, lake_path, rollup_path, written.days)
+    rollup = spark.read.schema(lake.lake_schema(loads.ROLLUP_SCHEMA)).parquet(rollup_path)
+    assert rollup.where("student_id_client_type IS NOT NULL").count() == 0
