@@ -10,7 +10,7 @@ sharing a name merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagelake.functions.keys import student_id_of
@@ -271,3 +271,40 @@ SELECT SignupSource, count(DISTINCT Id) AS students,
          / count(DISTINCT Id) AS paying_share
 FROM ({DISTINCT_STUDENTS_SQL}) s GROUP BY SignupSource
 """
+
+
+def retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students of each registration cohort active again n weeks after their first active week.
+
+    Weeks start on Monday (UTC) and come from page views with a readable time and
+    a registered student (the student id cut from the visitor key). For each
+    student the first active week is offset 0; one row per (cohort, week_offset)
+    counts the cohort's students active in that week. Page views are reduced to
+    (student, week) pairs first, so the window per student sees at most one row
+    per week.
+    """
+    pv = page_views(spark, data_dir)
+    weeks = (pv.where(F.col(VISITOR).isNotNull())
+             .select(student_id_of(F.col(VISITOR)).alias("student_id"),
+                     week_start(utc_date(parse_timestamp(F.col("at")))).alias("week"))
+             .where(F.col("week").isNotNull()).distinct())
+    cohorts = (students(spark, data_dir)
+               .select("Id", utc_month_start(parse_timestamp(F.col("RegisteredDate"))).alias("cohort"))
+               .distinct())
+    active = weeks.join(cohorts, weeks["student_id"] == cohorts["Id"])
+    first = F.min("week").over(Window.partitionBy("Id"))
+    offsets = active.withColumn("week_offset", (F.datediff(F.col("week"), first) / F.lit(7)).cast("int"))
+    return offsets.groupBy("cohort", "week_offset").agg(F.count_distinct("Id").alias("students"))
+
+
+RETENTION_BY_COHORT_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT {student_id_sql('student_id_client_type')} AS student_id,
+         CAST(date_trunc('week', {utc_time_sql('"at"')}) AS DATE) AS week
+  FROM page_views WHERE student_id_client_type IS NOT NULL AND {utc_time_sql('"at"')} IS NOT NULL),
+c AS (SELECT DISTINCT Id, CAST(date_trunc('month', {utc_time_sql('RegisteredDate')}) AS DATE) AS cohort FROM students),
+a AS (SELECT c.Id, c.cohort, w.week, min(w.week) OVER (PARTITION BY c.Id) AS first_week
+      FROM w JOIN c ON w.student_id = c.Id)
+SELECT cohort, CAST((week - first_week) / 7 AS INTEGER) AS week_offset, count(DISTINCT Id) AS students
+FROM a GROUP BY 1, 2
+"""
