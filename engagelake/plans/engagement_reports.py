@@ -1,4 +1,4 @@
-"""Engagement of visitors by course, university, sign-up source, state and plan.
+"""Engagement of visitors by course, university, sign-up source, state, plan and cohort.
 
 Visitor totals are computed first (one row per visitor), trimmed and tiered by
 the fixed centres where a report splits by tier, then joined to the distinct
