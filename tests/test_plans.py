@@ -76,3 +76,18 @@ def test_lake_write_is_rebalanced_by_day(spark, data_root):
 def test_trimmed_totals_are_read_back_from_parquet(spark, data_root):
     text = plan(segmentation.trim_access_outliers(spark, f"{data_root}/sf0.01"))
     assert "Scan parquet" in text and "page_views" not in text
+
+
+def extended(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(extended=True)
+    return out.getvalue()
+
+
+def test_checked_broadcast_respects_the_row_bound(spark):
+    from engagelake.operators.enrich import checked_broadcast
+
+    small = spark.range(3)
+    assert "broadcast" in extended(checked_broadcast(small, max_rows=3)).lower()
+    assert "broadcast" not in extended(checked_broadcast(small, max_rows=2)).lower()
