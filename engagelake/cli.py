@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--base", required=True)
     refresh.add_argument("--run-date", default=dt.date.today().isoformat())
     report = sub.add_parser("report", help="compute one report and write it")
-    report.add_argument("name")
+    report.add_argument("name", help="report function, e.g. engagement_by_course (an unknown name lists them all)")
     report.add_argument("--data-dir", required=True)
     report.add_argument("--out", required=True)
     report.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
