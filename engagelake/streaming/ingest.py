@@ -38,12 +38,15 @@ def start_quarantine(lines: DataFrame, sink: str, checkpoint: str,
 
 
 def dedupe_decoded(decoded: DataFrame, keys: list[str], spread_by: str | None = None,
-                   salts: int = 16) -> DataFrame:
+                   salts: int = 16, retain: str | None = None) -> DataFrame:
     """Keep the first arrival of each key (NULL key parts compare equal).
 
-    The streaming state holds one entry per distinct key for the life of the
-    query, so a copy resent days later is still recognised; use the RocksDB state
-    store on large feeds to keep that state off the JVM heap.
+    By default the streaming state holds one entry per distinct key for the life
+    of the query, so a copy resent days later is still recognised; use the
+    RocksDB state store on large feeds to keep that state off the JVM heap. With
+    ``retain`` (an interval such as ``"7 days"``, measured on the ``spread_by``
+    arrival-time column) a key is forgotten once arrivals have moved that far
+    past it, which bounds the state; copies resent later than that pass again.
 
     Streaming deduplication has no map-side step, so all copies of a key would
     meet in one task. With ``spread_by`` (a column that differs between copies,
@@ -52,10 +55,18 @@ def dedupe_decoded(decoded: DataFrame, keys: list[str], spread_by: str | None =
     ``salts`` copies of a key ever reach the final deduplication. The salt column
     is dropped from the result; ``spread_by`` is kept.
     """
+    if retain is not None:
+        if spread_by is None:
+            raise ValueError("a retention horizon needs the arrival-time column in spread_by")
+        decoded = decoded.withWatermark(spread_by, retain)
+
+    def drop(df: DataFrame, columns: list[str]) -> DataFrame:
+        return df.dropDuplicatesWithinWatermark(columns) if retain is not None else df.dropDuplicates(columns)
+
     if spread_by is None or salts <= 1:
-        return decoded.dropDuplicates(keys)
+        return drop(decoded, keys)
     salted = decoded.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)))
-    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(keys).drop("_salt")
+    return drop(drop(salted, [*keys, "_salt"]), keys).drop("_salt")
 
 
 def non_null(df: DataFrame, columns: list[str]) -> DataFrame:
