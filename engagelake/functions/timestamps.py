@@ -16,7 +16,6 @@ from engagelake.functions import as_column
 
 # The accepted shape of time text: date (year 0001 or later), space, time, optional 1-6 digit fraction.
 DEFAULT_TIME_TEXT = r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
-DEFAULT_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def parse_timestamp(c: Column | str, pattern: str | None = None) -> Column:
@@ -31,11 +30,11 @@ def parse_timestamp(c: Column | str, pattern: str | None = None) -> Column:
     """
     text = as_column(c)
     if pattern is None:
+        # The shape check fixes the exact layout, so Spark's own timestamp cast (much cheaper
+        # than a pattern formatter) reads the first 19 characters, as UTC by the "Z" suffix; it
+        # yields NULL for impossible dates and times.
         seconds = F.concat(F.substring(text, 1, 19), F.lit("Z"))
-        return F.when(
-            text.rlike(DEFAULT_TIME_TEXT),
-            F.try_to_timestamp(seconds, F.lit(DEFAULT_PATTERN + "X")),
-        )
+        return F.when(text.rlike(DEFAULT_TIME_TEXT), seconds.try_cast("timestamp"))
     return F.try_to_timestamp(text, F.lit(pattern))
 
 
