@@ -50,11 +50,11 @@ def write_lake_days(df: DataFrame, path: str, mode: str = "append", replace_days
     """
     obs = Observation("lake_write")
     day = F.struct(*[F.col(c) for c in PARTITION_COLUMNS])
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(day).alias("days"))
-    if shuffle:
-        counted = counted.hint("rebalance", *PARTITION_COLUMNS)
-    else:
-        counted = counted.sortWithinPartitions(*PARTITION_COLUMNS)
+    laid_out = (df.hint("rebalance", *PARTITION_COLUMNS) if shuffle
+                else df.sortWithinPartitions(*PARTITION_COLUMNS))
+    # Observed in the writing tasks, after the exchange: a map stage re-run after a lost
+    # executor cannot count rows twice.
+    counted = laid_out.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(day).alias("days"))
     writer = counted.write.partitionBy(*PARTITION_COLUMNS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
@@ -136,8 +136,8 @@ def write_snapshot(df: DataFrame, base: str, name: str, run_date: dt.date | str,
     Returns the number of rows written.
     """
     obs = Observation("snapshot_write")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted = counted.repartition(files) if files else counted.hint("rebalance")
+    laid_out = df.repartition(files) if files else df.hint("rebalance")
+    counted = laid_out.observe(obs, F.count(F.lit(1)).alias("rows"))
     counted.write.mode("overwrite").parquet(snapshot_path(base, name, run_date))
     return int(obs.get["rows"])
 
