@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command; ``spark`` defaults to a new session with the recommended settings."""
     args = _parser().parse_args(argv)
     # Jobs report row counts, centres and silhouettes through the standard logging module.
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")

@@ -28,6 +28,7 @@ def tier_label(prediction: Column | str, labels: tuple[str, ...] = TIER_LABELS)
 
 
 def squared_distance(features: list[Column], centre: list[float]) -> Column:
+    """Squared Euclidean distance of the feature columns to one centre."""
     terms = [(f.cast("double") - F.lit(float(c))) * (f.cast("double") - F.lit(float(c)))
              for f, c in zip(features, centre)]
     out = terms[0]

@@ -141,6 +141,7 @@ def stored_columns(dataset: Dataset) -> T.StructType:
 
 
 def lake_events_schema() -> T.StructType:
+    """Data columns of page views as stored in the lake."""
     return stored_columns(PAGE_VIEWS)
 
 

@@ -35,6 +35,7 @@ MULTI_FEATURES = [*NAMED_CATEGORIES, TOTAL]
 
 
 def visitor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per visitor (``count_all_access``)."""
     return V.visitor_totals(page_views(spark, data_dir))
 
 

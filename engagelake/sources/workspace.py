@@ -63,6 +63,7 @@ def _filesystem(spark: SparkSession, path: str):
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
     hpath, fs = _filesystem(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 

@@ -70,6 +70,7 @@ def dedupe_decoded(decoded: DataFrame, keys: list[str], spread_by: str | None =
 
 
 def non_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows where every listed column is set."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNotNull()
