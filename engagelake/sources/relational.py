@@ -13,6 +13,7 @@ bad dump leaves the previous table intact.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -66,18 +67,37 @@ class JdbcStore:
 
 @dataclass
 class CatalogStore:
-    """Spark catalog tables whose Parquet files live under ``location``."""
+    """Spark catalog tables whose Parquet files live under ``location``.
+
+    With ``versioned=True`` each load writes a new version folder and the table is
+    pointed at it only after the write has succeeded, so a failed load leaves the
+    previous table in place without a separate validation pass. Earlier version
+    folders stay for the operator's retention policy.
+    """
 
     location: str
     database: str | None = None
+    versioned: bool = False
 
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`" if self.database else f"`{table}`"
 
     def write(self, df: DataFrame, table: str) -> None:
-        (df.write.mode("overwrite").format("parquet")
-         .option("path", f"{self.location.rstrip('/')}/{table}")
-         .saveAsTable(self.qualified(table)))
+        """Replace the table with the rows of ``df``."""
+        name = self.qualified(table)
+        if not self.versioned:
+            (df.write.mode("overwrite").format("parquet")
+             .option("path", f"{self.location.rstrip('/')}/{table}")
+             .saveAsTable(name))
+            return
+        spark = df.sparkSession
+        version = f"{self.location.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(version)
+        if spark.catalog.tableExists(name.replace("`", "")):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+            spark.sql(f"REFRESH TABLE {name}")
+        else:
+            spark.catalog.createTable(name.replace("`", ""), path=version, source="parquet")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.table(self.qualified(table))
@@ -107,15 +127,15 @@ def load_relational(raw: DataFrame, dataset: Dataset, store, table: str | None =
     ``validate='casts'`` evaluates only the columns that need a type conversion (a
     columnar source then reads just those columns, and a frame that needs none is
     not read twice); ``validate='all'`` evaluates every row and column, for
-    sources such as JSON text where any line can be malformed. A value that does
-    not fit fails the load before the old table is touched. Returns the number of
-    rows written, counted while writing.
+    sources such as JSON text where any line can be malformed. A versioned store
+    needs no validation pass, since it keeps the old table until the new version
+    is written. A value that does not fit fails the load before the old table is
+    touched. Returns the number of rows written, counted while writing.
     """
     typed = apply_declared_schema(raw, dataset, strict=True)
-    if validate == "all":
-        validate_rows(typed)
-    else:
-        checks = cast_columns(raw, dataset)
+    # A versioned store keeps the old table until the new version is written.
+    if not getattr(store, "versioned", False):
+        checks = typed.columns if validate == "all" else cast_columns(raw, dataset)
         if checks:
             validate_rows(typed.select(*checks))
     obs = Observation("load")

@@ -215,3 +215,30 @@ def test_lake_write_without_shuffle(spark, scratch):
     assert written.rows == 3 and written.days == [(2026, 9, 1), (2026, 9, 2)]
     back = lake.read_lake(spark, os.path.join(scratch, "lake"))
     assert rows(back.select("k", "day")) == [("a", 1), ("b", 1), ("c", 2)]
+
+
+def test_versioned_store_keeps_old_table_without_validation_pass(spark, scratch):
+    store = CatalogStore(location=os.path.join(scratch, "rel"), versioned=True)
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "Id bigint, Name string")
+    assert load_relational(good, COURSES, store, "versioned_test") == 2
+    bad = spark.createDataFrame([(5, "x"), (9_000_000_000, "y")], "Id bigint, Name string")
+    with pytest.raises(Exception):
+        load_relational(bad, COURSES, store, "versioned_test")
+    assert rows(store.read(spark, "versioned_test")) == [(1, "a"), (2, "b")]
+    newer = spark.createDataFrame([(3, "c")], "Id bigint, Name string")
+    assert load_relational(newer, COURSES, store, "versioned_test") == 1
+    assert rows(store.read(spark, "versioned_test")) == [(3, "c")]
+    versions = [p for p in os.listdir(os.path.join(scratch, "rel", "versioned_test")) if p.startswith("v-")]
+    assert len(versions) >= 2
+
+
+def test_versioned_store_json_dump_is_read_once(spark, scratch):
+    from engagelake.plans.loads import load_json_dump
+
+    store = CatalogStore(location=os.path.join(scratch, "rel"), versioned=True)
+    good = write_lines(scratch, "courses.json", ['[{"Id":1,"Name":"a"},{"Id":2}]'])
+    assert load_json_dump(spark, good, COURSES, store, "versioned_dump") == 2
+    broken = write_lines(scratch, "broken.json", ['[{"Id":3}', '[{"Id":4}]'])
+    with pytest.raises(Exception):
+        load_json_dump(spark, broken, COURSES, store, "versioned_dump")
+    assert rows(store.read(spark, "versioned_dump")) == [(1, "a"), (2, None)]
