@@ -51,6 +51,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--data-dir", required=True)
     refresh.add_argument("--base", required=True)
     refresh.add_argument("--run-date", default=dt.date.today().isoformat())
+    refresh.add_argument("--versioned", action="store_true",
+                         help="write each relational load as a new version and re-point the table")
     report = sub.add_parser("report", help="compute one report and write it")
     report.add_argument("name", help="report function, e.g. engagement_by_course (an unknown name lists them all)")
     report.add_argument("--data-dir", required=True)
@@ -73,7 +75,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = spark or build_session(app_name=f"engagelake-{args.command}")
     if args.command == "refresh":
-        counts = loads.refresh(spark, args.data_dir, args.base, args.run_date)
+        store = loads.catalog_store(spark, f"{args.base}/relational", versioned=args.versioned)
+        counts = loads.refresh(spark, args.data_dir, args.base, args.run_date, store=store)
         print(json.dumps(dict(counts)))
     elif args.command == "report":
         available = reports()

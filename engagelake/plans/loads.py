@@ -30,10 +30,10 @@ RELATIONAL_DATABASE = "engagelake"
 DEFAULT_RUN_DATE = dt.date(2026, 10, 1)
 
 
-def catalog_store(spark: SparkSession, location: str) -> CatalogStore:
+def catalog_store(spark: SparkSession, location: str, versioned: bool = False) -> CatalogStore:
     """A catalog store whose tables live under ``location``, in the library's database."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{RELATIONAL_DATABASE}` LOCATION '{location}'")
-    return CatalogStore(location=location, database=RELATIONAL_DATABASE)
+    return CatalogStore(location=location, database=RELATIONAL_DATABASE, versioned=versioned)
 
 
 def load_dataset(spark: SparkSession, data_dir: str, dataset: Dataset, store=None,
