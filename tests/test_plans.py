@@ -91,3 +91,8 @@ def test_checked_broadcast_respects_the_row_bound(spark):
     small = spark.range(3)
     assert "broadcast" in extended(checked_broadcast(small, max_rows=3)).lower()
     assert "broadcast" not in extended(checked_broadcast(small, max_rows=2)).lower()
+
+
+def test_retention_window_is_partitioned_by_student(spark, data_root):
+    text = plan(engagement_reports.retention_by_cohort(spark, f"{data_root}/sf0.01"))
+    assert "Window" in text and "SinglePartition" not in text
