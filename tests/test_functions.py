@@ -130,3 +130,26 @@ def test_parse_timestamp_matches_python(spark, parts):
     if readable:
         values = [r[0] for r in one_column(spark, readable).select(parse_timestamp("c")).collect()]
         assert values == [python_reading(t) for t in readable]
+
+
+KEY_TEXT = st.one_of(st.none(), st.text(alphabet="12@ab \tW.é", max_size=8))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(KEY_TEXT, min_size=1, max_size=30))
+def test_visitor_key_split_matches_python(spark, values):
+    got = [tuple(r) for r in one_column(spark, values).select(student_id_of("c"), client_of("c")).collect()]
+    expected = [(None, None) if v is None else (v.partition("@")[0], v.partition("@")[2] if "@" in v else None)
+                for v in values]
+    assert got == expected
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123 x-+.٣", max_size=7)), min_size=1, max_size=30))
+def test_whole_number_matches_python(spark, values):
+    import re
+
+    got = [r[0] for r in one_column(spark, values).select(whole_number("c")).collect()]
+    expected = [int(v.strip(" ")) if v is not None and re.fullmatch(r"[0-9]+", v.strip(" ")) else None
+                for v in values]
+    assert got == expected
