@@ -10,7 +10,7 @@ FOLDERS = ["sf0.01", "odd"]
 AT = utc_time_sql('"at"')
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", [*FOLDERS, "sf0.1"])
 def test_approx_daily_visitors_within_five_percent(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     exact = dict(duck_connection(data_dir).execute(
@@ -21,7 +21,7 @@ def test_approx_daily_visitors_within_five_percent(spark, data_root, folder):
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", [*FOLDERS, "sf0.1"])
 def test_approx_category_visitors_within_five_percent(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     exact = dict(duck_connection(data_dir).execute(
@@ -31,7 +31,7 @@ def test_approx_category_visitors_within_five_percent(spark, data_root, folder):
     assert all(abs(got[c] - exact[c]) <= 0.05 * exact[c] for c in exact)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", [*FOLDERS, "sf0.1"])
 def test_approx_quantiles_rank_error(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     values = sorted(r[0] for r in duck_connection(data_dir).execute(
