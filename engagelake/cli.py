@@ -32,14 +32,14 @@ FEEDS = {"sessions": SESSIONS, "follows": STUDENT_FOLLOW_SUBJECT}
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every report of the plans by name: public functions taking ``(spark, data_dir)``."""
+    """Every report of the plans by name: public functions that need only ``(spark, data_dir)``."""
     found = {}
     for module in REPORT_MODULES:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            params = inspect.signature(fn).parameters.values()
+            if [p.name for p in params if p.default is p.empty] == ["spark", "data_dir"]:
                 found[name] = fn
     return found
 
@@ -47,12 +47,10 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="engagelake", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    refresh = sub.add_parser("refresh", help="reload tables, ingest events, rebuild the matrix")
+    refresh = sub.add_parser("refresh", help="reload tables, replace the event days in the input, rebuild the matrix")
     refresh.add_argument("--data-dir", required=True)
     refresh.add_argument("--base", required=True)
     refresh.add_argument("--run-date", default=dt.date.today().isoformat())
-    refresh.add_argument("--versioned", action="store_true",
-                         help="write each relational load as a new version and re-point the table")
     report = sub.add_parser("report", help="compute one report and write it")
     report.add_argument("name", help="report function, e.g. engagement_by_course (an unknown name lists them all)")
     report.add_argument("--data-dir", required=True)
@@ -75,8 +73,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = spark or build_session(app_name=f"engagelake-{args.command}")
     if args.command == "refresh":
-        store = loads.catalog_store(spark, f"{args.base}/relational", versioned=args.versioned)
-        counts = loads.refresh(spark, args.data_dir, args.base, args.run_date, store=store)
+        counts = loads.refresh(spark, args.data_dir, args.base, args.run_date)
         print(json.dumps(dict(counts)))
     elif args.command == "report":
         available = reports()

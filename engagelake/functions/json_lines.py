@@ -14,14 +14,20 @@ from pyspark.sql.types import StructType
 
 from engagelake.functions import as_column
 
+# A line's text as the first of two array elements: more than one value in it gives more elements.
+_SINGLE_VALUE = 2
 # Braces first and last, white space allowed around them.
 _OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*\z"
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True when the line, ignoring surrounding white space, is one complete JSON object."""
+    """True when the line, ignoring surrounding white space, is one complete JSON object.
+
+    As Spark's JSON reader does, this accepts single quotes and repeated keys.
+    """
     c = as_column(line)
-    return F.coalesce(c.rlike(_OBJECT_SHAPE) & F.json_object_keys(c).isNotNull(), F.lit(False))
+    elements = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]")))
+    return F.coalesce(c.rlike(_OBJECT_SHAPE) & F.json_object_keys(c).isNotNull() & (elements == _SINGLE_VALUE), F.lit(False))
 
 
 def decode_json_object(line: Column | str, schema: StructType) -> Column:

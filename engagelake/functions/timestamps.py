@@ -9,6 +9,8 @@ so they are the UTC parts whatever the session time zone is.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +27,7 @@ def parse_timestamp(c: Column | str, pattern: str | None = None) -> Column:
     ``yyyy-MM-dd HH:mm:ss`` plus an optional fraction of one to six digits, which
     is truncated to the second, and it must name a real calendar time (the
     Gregorian calendar has no year 0). A custom
-    Spark datetime ``pattern`` is parsed with ``try_to_timestamp`` in the session
-    time zone.
+    Spark datetime ``pattern`` is read as UTC too, unless it has a zone of its own.
     """
     text = as_column(c)
     if pattern is None:
@@ -35,6 +36,8 @@ def parse_timestamp(c: Column | str, pattern: str | None = None) -> Column:
         # yields NULL for impossible dates and times.
         seconds = F.concat(F.substring(text, 1, 19), F.lit("Z"))
         return F.when(text.rlike(DEFAULT_TIME_TEXT), seconds.try_cast("timestamp"))
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        text, pattern = F.concat(text, F.lit(" +00:00")), f"{pattern} xxx"
     return F.try_to_timestamp(text, F.lit(pattern))
 
 

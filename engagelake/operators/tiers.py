@@ -17,6 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Column that counts the rows behind each distinct point while fitting.
+POINT_WEIGHT = "point_weight"
 # Names of the three usage tiers, from low to high use.
 TIER_LABELS = ("Infrequent", "Moderated", "Frequent")
 
@@ -62,15 +64,17 @@ class TierStats:
     squares: float
 
 
-def tier_stats(df: DataFrame, features: list[str], prediction: str = "prediction") -> dict[int, TierStats]:
-    """One aggregate over the assigned rows; only k small rows reach the driver."""
+def tier_stats(df: DataFrame, features: list[str], prediction: str = "prediction",
+               weight: Column | None = None) -> dict[int, TierStats]:
+    """One aggregate over the assigned rows, each counted ``weight`` times; only k small rows reach the driver."""
+    times = F.lit(1) if weight is None else weight
     feats = [F.col(f).cast("double") for f in features]
     norm2 = feats[0] * feats[0]
     for f in feats[1:]:
         norm2 = norm2 + f * f
     rows = (df.groupBy(prediction)
-            .agg(F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f"s{i}") for i, f in enumerate(feats)],
-                 F.sum(norm2).alias("q"))
+            .agg(F.sum(times).alias("n"), *[F.sum(f * times).alias(f"s{i}") for i, f in enumerate(feats)],
+                 F.sum(norm2 * times).alias("q"))
             .collect())
     return {int(r[prediction]): TierStats(int(r["n"]), [float(r[f"s{i}"]) for i in range(len(feats))],
                                           float(r["q"])) for r in rows}
@@ -132,37 +136,52 @@ def _sorted(centres: list[list[float]], order_index: int) -> list[list[float]]:
     return sorted(centres, key=lambda c: (c[order_index], c))
 
 
+def _with_missing(data: DataFrame, features: list[str], centres: list[list[float]], k: int) -> list[list[float]]:
+    """The distinct centres, filled up to ``k`` with the points farthest from all of them."""
+    centres = [list(c) for c in dict.fromkeys(map(tuple, centres))]
+    points = [F.col(f) for f in features]
+    while len(centres) < k:
+        nearest = F.array_min(F.array(*(squared_distance(points, c) for c in centres)))
+        farthest = data.select(*features, nearest.alias("distance")).orderBy(F.desc("distance"), *features).first()
+        if not farthest["distance"]:
+            break
+        centres.append([float(farthest[f]) for f in features])
+    return centres
+
+
 def fit_tiers(df: DataFrame, features: list[str], k: int = 3, seed: int = 1,
-              order_feature: str | None = None, max_lloyd_steps: int = 100) -> FittedTiers:
+              order_feature: str | None = None) -> FittedTiers:
     """Fit ``k`` centres by k-means on unscaled features.
 
     MLlib's k-means (k-means|| start, ``seed``) gives the first centres; Lloyd steps
     with ties to the lower tier then run until the assignment is stable. Centres
     are kept sorted by ``order_feature`` (default: the last feature), so tier 0 is
-    the lowest use. The input is persisted while fitting and released after.
+    the lowest use. Rows with equal features are grouped first and weighted by their
+    number, so that a step reads each distinct point once. With at least ``k`` distinct
+    points there are ``k`` centres. The points are persisted while fitting.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     order_index = features.index(order_feature) if order_feature else len(features) - 1
-    data = df.select(*features).persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.groupBy(*features).agg(F.count(F.lit(1)).alias(POINT_WEIGHT)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if data.limit(1).count() == 0:
             return FittedTiers(features, [], 0)
         vectors = VectorAssembler(inputCols=features, outputCol="features_vec").transform(data)
-        model = KMeans(k=k, seed=seed, featuresCol="features_vec").fit(vectors)
+        model = KMeans(k=k, seed=seed, featuresCol="features_vec", weightCol=POINT_WEIGHT).fit(vectors)
         centres = _sorted([[float(v) for v in c] for c in model.clusterCenters()], order_index)
-        steps = 0
-        for steps in range(1, max_lloyd_steps + 1):
-            stats = tier_stats(assign_tiers(data, features, centres), features)
+        centres = _sorted(_with_missing(data, features, centres, k), order_index)
+        steps, seen = 0, []
+        while centres not in seen:
+            seen.append(centres)
+            steps += 1
+            stats = tier_stats(assign_tiers(data, features, centres), features, weight=F.col(POINT_WEIGHT))
             moved = [list(c) for c in centres]
             for i, t in stats.items():
                 if t.count > 0:
                     moved[i] = [s / t.count for s in t.sums]
-            moved = _sorted(moved, order_index)
-            if moved == centres:
-                break
-            centres = moved
+            centres = _sorted(moved, order_index)
         return FittedTiers(features, centres, steps)
     finally:
         data.unpersist()

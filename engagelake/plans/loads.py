@@ -21,7 +21,7 @@ from engagelake.sources.relational import CatalogStore, load_relational
 from engagelake.sources.schema import (COURSES, PAGE_VIEW_COLUMNS, PAGE_VIEWS, STUDENTS, SUBJECTS,
                                        SUBSCRIPTIONS, UNIVERSITIES, Dataset, apply_declared_schema)
 from engagelake.sources.tables import CATEGORY, VISITOR, read_table
-from engagelake.sources.workspace import new_run_dir
+from engagelake.sources.workspace import is_directory, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -30,19 +30,18 @@ RELATIONAL_DATABASE = "engagelake"
 DEFAULT_RUN_DATE = dt.date(2026, 10, 1)
 
 
-def catalog_store(spark: SparkSession, location: str, versioned: bool = False) -> CatalogStore:
+def catalog_store(spark: SparkSession, location: str) -> CatalogStore:
     """A catalog store whose tables live under ``location``, in the library's database."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{RELATIONAL_DATABASE}` LOCATION '{location}'")
-    return CatalogStore(location=location, database=RELATIONAL_DATABASE, versioned=versioned)
+    return CatalogStore(location=location, database=RELATIONAL_DATABASE)
 
 
 def load_dataset(spark: SparkSession, data_dir: str, dataset: Dataset, store=None,
                  table: str | None = None) -> DataFrame:
     """Load the raw table named like the dataset into a relational table, replacing it.
 
-    The load is strict: the columns that need a type conversion are validated
-    first, and a value that does not fit its declared type fails the load before
-    the old table is touched.
+    The load is strict: a value that can't be read or doesn't fit its declared type
+    fails the load and leaves the old table in place.
     Returns the loaded table as read back from the store.
     """
     store = store or catalog_store(spark, new_run_dir(spark, "relational"))
@@ -56,10 +55,10 @@ def load_json_dump(spark: SparkSession, path: str, dataset: Dataset, store, tabl
     """Load an entity dump file (one JSON array of records per line) into a relational table.
 
     The read is strict: a line that is not valid JSON or a value of the wrong type
-    fails the load before the old table is touched. Returns the rows loaded.
+    fails the load and leaves the old table in place. Returns the rows loaded.
     """
     raw = read_json_array_dump(spark, path, dataset, strict=True, parse_dates=False)
-    return load_relational(raw, dataset, store, table, validate="all")
+    return load_relational(raw, dataset, store, table)
 
 
 def ingest_json_events(spark: SparkSession, path: str, dataset: Dataset, lake_path: str,
@@ -177,10 +176,12 @@ def visitor_category_counts_for_days_from_lake(spark: SparkSession, lake_path: s
 
 
 def visitor_category_counts_for_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest page views into a new lake, then count visitor-by-category views of
-    the default week from it."""
+    """Ingest the visitor, category and time of page views into a new lake, then count
+    visitor-by-category views of the default week from it."""
     path = f"{new_run_dir(spark, 'lake')}/events"
-    ingest_events(read_table(spark, data_dir, "page_views"), PAGE_VIEWS, path)
+    counted = Dataset(PAGE_VIEWS.name, tuple(c for c in PAGE_VIEW_COLUMNS if c[0] in (VISITOR, CATEGORY, "at")),
+                      PAGE_VIEWS.date_column, PAGE_VIEWS.date_format)
+    ingest_events(read_table(spark, data_dir, "page_views"), counted, path)
     return visitor_category_counts_for_days_from_lake(spark, path)
 
 
@@ -215,6 +216,14 @@ ROLLUP_KEYS = T.StructType([T.StructField(VISITOR, T.StringType()), T.StructFiel
 ROLLUP_SCHEMA = T.StructType([*ROLLUP_KEYS.fields, T.StructField("views", T.LongType())])
 
 
+def stored_days(spark: SparkSession, path: str) -> set[tuple[int | None, int | None, int | None]]:
+    """Event days that a day-partitioned folder holds; none if the folder doesn't exist."""
+    if not is_directory(spark, path):
+        return set()
+    days = spark.read.schema(lake.lake_schema(T.StructType([]))).parquet(path)
+    return {tuple(day) for day in days.select(*lake.PARTITION_COLUMNS).distinct().collect()}
+
+
 def refresh(spark: SparkSession, data_dir: str, base: str, run_date: dt.date | str = DEFAULT_RUN_DATE,
             store=None, parallel_loads: int = 4) -> list[tuple[str, int]]:
     """Nightly refresh into ``base``: the four lists, then payments, then events, then the matrix.
@@ -222,9 +231,10 @@ def refresh(spark: SparkSession, data_dir: str, base: str, run_date: dt.date | s
     The four list loads are independent and run as concurrent Spark jobs
     (``parallel_loads`` at a time); payments follow. Relational tables are
     replaced and the lake days present in the input are replaced, so a rerun never
-    doubles a day. Views per (visitor, category, day) are recounted for those
-    days only into a day-partitioned rollup, and the all-history matrix snapshot
-    of ``run_date`` is summed from the rollup instead of re-reading every event.
+    doubles a day; the input must therefore hold whole days. Views per (visitor,
+    category, day) are recounted into a day-partitioned rollup for those days and
+    for lake days that the rollup lacks, and the all-history matrix snapshot of
+    ``run_date`` is summed from the rollup instead of re-reading every event.
     Returns ``(dataset, rows)``.
     """
     store = store or catalog_store(spark, f"{base}/relational")
@@ -240,7 +250,8 @@ def refresh(spark: SparkSession, data_dir: str, base: str, run_date: dt.date | s
     written = _ingest(read_table(spark, data_dir, "page_views"), PAGE_VIEWS, lake_path, replace_days=True)
     counts.append(("events", written.rows))
     rollup_path = f"{base}/aggregates/visitor_category_days"
-    update_daily_rollup(spark, lake_path, rollup_path, written.days)
+    uncounted = stored_days(spark, lake_path) - stored_days(spark, rollup_path)
+    update_daily_rollup(spark, lake_path, rollup_path, list({*map(tuple, written.days), *uncounted}))
     rollup = spark.read.schema(lake.lake_schema(ROLLUP_SCHEMA)).parquet(rollup_path)
     matrix = category_matrix(rollup, measure="views")
     counts.append(("user_categories",

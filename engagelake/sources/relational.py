@@ -7,8 +7,9 @@ A store replaces a whole table on each load. Two stores are provided:
 * :class:`CatalogStore` writes a Spark catalog table backed by Parquet files under
   a given folder, for clusters where the relational layer is Spark SQL itself.
 
-:func:`load_relational` validates the rows before it touches the old table, so a
-bad dump leaves the previous table intact.
+A bad dump leaves the previous table intact: the catalog store points a table at new
+files only once they are complete, and for a database :func:`load_relational` reads
+every value first.
 """
 
 from __future__ import annotations
@@ -69,28 +70,20 @@ class JdbcStore:
 class CatalogStore:
     """Spark catalog tables whose Parquet files live under ``location``.
 
-    With ``versioned=True`` each load writes a new version folder and the table is
-    pointed at it only after the write has succeeded, so a failed load leaves the
-    previous table in place without a separate validation pass. Earlier version
-    folders stay for the operator's retention policy.
+    Each load writes a new version folder, and the table is pointed at it only after
+    the write has succeeded, so a failed load leaves the previous table in place.
+    Earlier version folders stay for the operator's retention policy.
     """
 
     location: str
     database: str | None = None
-    versioned: bool = False
 
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`" if self.database else f"`{table}`"
 
     def write(self, df: DataFrame, table: str) -> None:
         """Replace the table with the rows of ``df``."""
-        name = self.qualified(table)
-        if not self.versioned:
-            (df.write.mode("overwrite").format("parquet")
-             .option("path", f"{self.location.rstrip('/')}/{table}")
-             .saveAsTable(name))
-            return
-        spark = df.sparkSession
+        name, spark = self.qualified(table), df.sparkSession
         version = f"{self.location.rstrip('/')}/{table}/v-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(version)
         if spark.catalog.tableExists(name.replace("`", "")):
@@ -113,31 +106,17 @@ def validate_rows(df: DataFrame) -> int:
     return int(obs.get["rows"])
 
 
-def cast_columns(raw: DataFrame, dataset: Dataset) -> list[str]:
-    """Declared columns whose values must be converted from the raw type, so can fail."""
-    present = {f.name: f.dataType for f in raw.schema.fields}
-    return [f.name for f in dataset.read_schema().fields
-            if f.name in present and present[f.name] != f.dataType]
+def load_relational(raw: DataFrame, dataset: Dataset, store, table: str | None = None) -> int:
+    """Shape ``raw`` by the declared schema (strict), then replace the table.
 
-
-def load_relational(raw: DataFrame, dataset: Dataset, store, table: str | None = None,
-                    validate: str = "casts") -> int:
-    """Shape ``raw`` by the declared schema (strict), validate it, then replace the table.
-
-    ``validate='casts'`` evaluates only the columns that need a type conversion (a
-    columnar source then reads just those columns, and a frame that needs none is
-    not read twice); ``validate='all'`` evaluates every row and column, for
-    sources such as JSON text where any line can be malformed. A versioned store
-    needs no validation pass, since it keeps the old table until the new version
-    is written. A value that does not fit fails the load before the old table is
-    touched. Returns the number of rows written, counted while writing.
+    A value that can't be read or doesn't fit its type fails the load and leaves the old
+    table in place. A database overwrite isn't atomic, so for it every row and column is
+    read once before the table is touched. Returns the number of rows written, counted
+    while writing.
     """
     typed = apply_declared_schema(raw, dataset, strict=True)
-    # A versioned store keeps the old table until the new version is written.
-    if not getattr(store, "versioned", False):
-        checks = typed.columns if validate == "all" else cast_columns(raw, dataset)
-        if checks:
-            validate_rows(typed.select(*checks))
+    if isinstance(store, JdbcStore):
+        validate_rows(typed)
     obs = Observation("load")
     store.write(typed.observe(obs, F.count(F.lit(1)).alias("rows")), table or dataset.name)
     return int(obs.get["rows"])

@@ -10,7 +10,6 @@ rule, so bad time text becomes NULL instead of failing the read.
 from __future__ import annotations
 
 import json
-from collections import OrderedDict
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -55,11 +54,10 @@ class Dataset:
     def from_json(cls, name: str, schema_json: str, date_ops: dict | str | None = None) -> "Dataset":
         """Build from the JSON text ``{"column": "type", ...}`` and an optional
         ``{"date_column": c, "date_format": f}`` rule."""
-        items = json.JSONDecoder(object_pairs_hook=OrderedDict).decode(schema_json).items()
         if isinstance(date_ops, str):
             date_ops = json.loads(date_ops)
         date_ops = date_ops or {}
-        return cls(name, tuple((k, v) for k, v in items), date_ops.get("date_column"), date_ops.get("date_format"))
+        return cls(name, tuple(json.loads(schema_json).items()), date_ops.get("date_column"), date_ops.get("date_format"))
 
     @property
     def names(self) -> list[str]:
@@ -95,10 +93,13 @@ def apply_date_rule(df: DataFrame, dataset: Dataset) -> DataFrame:
     return df.withColumn(dataset.date_column, parse_timestamp(text, pattern))
 
 
-def _strict_cast(c: Column, name: str, target: T.DataType) -> Column:
+def _strict_cast(c: Column, name: str, source: T.DataType, target: T.DataType) -> Column:
     """Cast that fails the job on a value that does not fit, whatever the ANSI setting."""
     cast = c.try_cast(target)
-    return F.when(c.isNotNull() & cast.isNull(),
+    fits = cast.isNotNull()
+    if isinstance(target, T.IntegerType) and isinstance(source, (T.FractionalType, T.DecimalType)):
+        fits &= cast == c
+    return F.when(c.isNotNull() & ~fits,
                   F.raise_error(F.concat(F.lit(f"column {name}: cannot read value as {target.simpleString()}: "),
                                          c.cast("string")))
                   ).otherwise(cast)
@@ -108,8 +109,8 @@ def apply_declared_schema(df: DataFrame, dataset: Dataset, strict: bool = True)
     """Shape an already-read frame into the declared columns, order and types.
 
     Missing columns become NULL, extra columns are dropped. In strict mode a value
-    that does not fit its declared type (an integer out of 32-bit range, text in a
-    numeric column) fails the job; otherwise it becomes NULL. The date rule is
+    that does not fit its declared type (an integer out of 32-bit range, a fraction in
+    an integer column, text in a numeric column) fails the job; otherwise it becomes NULL. The date rule is
     applied last.
     """
     present = set(df.columns)
@@ -124,7 +125,7 @@ def apply_declared_schema(df: DataFrame, dataset: Dataset, strict: bool = True)
         if src_type == field_.dataType or typed_date:
             cols.append(c.alias(field_.name))
         elif strict:
-            cols.append(_strict_cast(c, field_.name, field_.dataType).alias(field_.name))
+            cols.append(_strict_cast(c, field_.name, src_type, field_.dataType).alias(field_.name))
         else:
             cols.append(c.try_cast(field_.dataType).alias(field_.name))
     return apply_date_rule(df.select(*cols), dataset)

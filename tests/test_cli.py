@@ -23,8 +23,7 @@ def test_report_to_csv(spark, data_root, scratch):
 
 
 def test_refresh_prints_counts(spark, data_root, scratch, capsys):
-    main(["refresh", "--data-dir", f"{data_root}/sf0.001", "--base", scratch, "--run-date", "2026-10-01",
-          "--versioned"], spark=spark)
+    main(["refresh", "--data-dir", f"{data_root}/sf0.001", "--base", scratch, "--run-date", "2026-10-01"], spark=spark)
     counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert set(counts) == {"students", "courses", "universities", "subjects", "subscriptions", "events",
                            "user_categories"}

@@ -72,6 +72,23 @@ def test_is_json_object(spark):
     assert got == [True, True, False, False, False, False, False, False, True, False]
 
 
+def test_one_line_holds_one_json_object(spark):
+    lines = ['{"a":1}{"b":2}', '{"a":1} x}', '{"a":1},{"b":2}', '{"a":1}', '{"a":1,"a":2}', '{"a":[1,{"b":2}]}']
+    got = [r[0] for r in one_column(spark, lines).select(is_json_object("c")).collect()]
+    assert got == [False, False, False, True, True, True]
+
+
+def test_custom_time_format_is_utc_in_any_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = one_column(spark, ["01/09/2026 10:00", "junk", None])
+        got = df.select(F.unix_seconds(parse_timestamp("c", "dd/MM/yyyy HH:mm"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[0] for r in got] == [int(dt.datetime(2026, 9, 1, 10, tzinfo=dt.timezone.utc).timestamp()), None, None]
+
+
 def test_decode_json_object(spark):
     # Feed lines made up for the test: numbers for text, quoted and huge integers, nulls.
     lines = ['{"Id": 10002999, "n": 5}', '{"Id": "7", "n": "5"}', '{"Id": null, "n": 3000000000}',

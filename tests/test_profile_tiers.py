@@ -106,6 +106,11 @@ def test_fit_tiers_is_a_fixed_point(spark):
         assert r.prediction == d.index(min(d))
 
 
+def test_fit_tiers_with_uneven_counts_finds_every_distinct_value(spark):
+    df = values_frame(spark, [1] * 2000 + [2] + [3])
+    assert [c[0] for c in TR.fit_tiers(df, ["x"]).centres] == [1.0, 2.0, 3.0]
+
+
 def test_category_names_are_unique_without_case():
     names = category_column_names([None, "", "Home", "home", " lesson ", "count_all_access"])
     assert names == ["uncategorized", "blank", "Home", "home~2", " lesson ", "count_all_access~2"]

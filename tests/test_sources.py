@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from engagelake.sources import lake
 from engagelake.sources.dumps import read_json_array_dump, read_json_lines
 from engagelake.sources.relational import CatalogStore, load_relational
-from engagelake.sources.schema import COURSES, STUDENTS, Dataset, apply_declared_schema
+from engagelake.sources.schema import (COURSES, STUDENTS, SUBJECTS, SUBSCRIPTIONS, UNIVERSITIES, Dataset,
+                                       apply_declared_schema)
 
 LIST = Dataset("things", (("Id", "integer"), ("Name", "string")))
 
@@ -145,13 +146,24 @@ def test_json_event_log_into_lake(spark, scratch):
     assert ((None, None, None, None, None, None, None)) in got
 
 
-def test_only_converted_columns_are_validated(spark):
-    from engagelake.sources.relational import cast_columns
+@pytest.mark.parametrize("dataset", [STUDENTS, COURSES, UNIVERSITIES, SUBJECTS, SUBSCRIPTIONS], ids=lambda d: d.name)
+def test_unreadable_value_keeps_the_old_table(spark, scratch, dataset):
+    store = CatalogStore(location=os.path.join(scratch, "rel"))
+    last = dataset.names[-1]
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dataset.read_schema().fields)
+    good = spark.createDataFrame([tuple("7" if "string" in k else 7 for k in kinds.split(","))], kinds)
+    load_relational(good, dataset, store, f"unreadable_{dataset.name}")
+    unreadable = good.withColumn(last, F.when(F.col(last).isNotNull(), F.raise_error(F.lit("unreadable"))).cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        load_relational(unreadable, dataset, store, f"unreadable_{dataset.name}")
+    assert store.read(spark, f"unreadable_{dataset.name}").count() == 1
+
 
-    df = spark.createDataFrame([(1, "a")], "Id bigint, Name string")
-    assert cast_columns(df, COURSES) == ["Id"]
-    text = spark.createDataFrame([("1", None)], "Id string, RegisteredDate string")
-    assert cast_columns(text, STUDENTS) == []
+def test_fraction_in_an_integer_column_fails_a_strict_load(spark):
+    with pytest.raises(Exception, match="column Id"):
+        apply_declared_schema(spark.createDataFrame([(1.7, "a")], "Id double, Name string"), COURSES).collect()
+    whole = apply_declared_schema(spark.createDataFrame([(2.0, "a")], "Id double, Name string"), COURSES)
+    assert rows(whole) == [(2, "a")]
 
 
 class _Recorder:
@@ -218,7 +230,7 @@ def test_lake_write_without_shuffle(spark, scratch):
 
 
 def test_versioned_store_keeps_old_table_without_validation_pass(spark, scratch):
-    store = CatalogStore(location=os.path.join(scratch, "rel"), versioned=True)
+    store = CatalogStore(location=os.path.join(scratch, "rel"))
     good = spark.createDataFrame([(1, "a"), (2, "b")], "Id bigint, Name string")
     assert load_relational(good, COURSES, store, "versioned_test") == 2
     bad = spark.createDataFrame([(5, "x"), (9_000_000_000, "y")], "Id bigint, Name string")
@@ -235,7 +247,7 @@ def test_versioned_store_keeps_old_table_without_validation_pass(spark, scratch)
 def test_versioned_store_json_dump_is_read_once(spark, scratch):
     from engagelake.plans.loads import load_json_dump
 
-    store = CatalogStore(location=os.path.join(scratch, "rel"), versioned=True)
+    store = CatalogStore(location=os.path.join(scratch, "rel"))
     good = write_lines(scratch, "courses.json", ['[{"Id":1,"Name":"a"},{"Id":2}]'])
     assert load_json_dump(spark, good, COURSES, store, "versioned_dump") == 2
     broken = write_lines(scratch, "broken.json", ['[{"Id":3}', '[{"Id":4}]'])
