@@ -18,6 +18,7 @@ import heapq
 import json
 import os
 import unicodedata
+from array import array
 
 import numpy as np
 import regex
@@ -32,7 +33,7 @@ WORD_END = "</w>"
 NEVER_RANK = 1 << 40
 NEVER = np.int64(NEVER_RANK)
 LONG_WORD = 64
-CACHED_WORDS = 1 << 17
+CACHED_WORDS = 1 << 18
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 INFORMATION_SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
@@ -47,6 +48,24 @@ def byte_characters() -> dict[int, str]:
     return {byte: chr(byte) for byte in own} | {byte: chr(0x100 + k) for k, byte in enumerate(rest)}
 
 
+class RecentEncodings(dict):
+    """Encodings of the latest keys: when full, those not asked for since it last was are dropped."""
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def unknown(self, keys: set[str]) -> list[str]:
+        """The keys that must be encoded anew; all others are then in the mapping."""
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        unseen = keys.difference(self)
+        known = unseen.intersection(self.older)
+        self.update(zip(known, map(self.older.__getitem__, known), strict=True))
+        return list(unseen.difference(known))
+
+
 class WordEncoder:
     """Encodes and decodes as the tokenizer file says: lower case, white space dropped."""
 
@@ -65,8 +84,7 @@ class WordEncoder:
         self.names = {number: name for name, number in (self.vocabulary | self.special).items()}
         self.bytes_to_characters = byte_characters()
         self._learn_merges(model["merges"])
-        self.words: dict[str, bytes] = {}
-        self.older_words: dict[str, bytes] = {}
+        self.words, self.pieces = RecentEncodings(), RecentEncodings()
 
     def _learn_merges(self, merges: list) -> None:
         """Tables of merges by pair and by the token that they make."""
@@ -124,13 +142,16 @@ class WordEncoder:
         if len(ids) > LONG_WORD:
             return self._merge_long(ids)
         ranks, count = self.ranks, self.count
-        while True:
-            offered = [ranks.get(a * count + b, NEVER_RANK) for a, b in zip(ids, ids[1:])]
-            rank = min(offered, default=NEVER_RANK)
-            if rank == NEVER_RANK:
-                return ids
+        offered = [ranks.get(a * count + b, NEVER_RANK) for a, b in zip(ids, ids[1:])]
+        while (rank := min(offered, default=NEVER_RANK)) < NEVER_RANK:
             at = offered.index(rank)
-            ids[at:at + 2] = [self.made[rank]]
+            ids[at] = self.made[rank]
+            del ids[at + 1], offered[at]
+            if at:
+                offered[at - 1] = ranks.get(ids[at - 1] * count + ids[at], NEVER_RANK)
+            if at < len(offered):
+                offered[at] = ranks.get(ids[at] * count + ids[at + 1], NEVER_RANK)
+        return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same for many symbols, with a queue of merges so that time grows little faster than the word."""
@@ -173,41 +194,36 @@ class WordEncoder:
         return parts
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Packed ids of each word: proposals for all, one check of all borders, merging where it fails."""
+        """Packed ids of each word."""
         pieces = [self._pieces(word) for word in words]
-        distinct = list({piece for parts in pieces for piece in parts if isinstance(piece, str)})
-        proposed = [self._propose(piece) for piece in distinct]
+        new = self.pieces.unknown({piece for parts in pieces for piece in parts if isinstance(piece, str)})
+        self.pieces.update(zip(new, self._encode_pieces(new), strict=True))
+        return [b"".join([part.to_bytes(4, "little") if isinstance(part, int) else self.pieces[part] for part in parts])
+                for parts in pieces]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Proposals for all pieces, one check of all borders, merging where it fails."""
+        proposed = [self._propose(piece) for piece in pieces]
         lengths = np.array([len(tokens) for tokens in proposed], dtype=np.int64)
         tokens = np.array([token for found in proposed for token in found], dtype=np.int64)
-        owner = np.repeat(np.arange(len(distinct)), lengths)
-        right = lengths > 0
+        owner = np.repeat(np.arange(len(pieces)), lengths)
+        right = np.ones(len(pieces), dtype=bool)
         right[owner[~self.sound[tokens]]] = False
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         if len(inner):
             pairs, which = np.unique(tokens[inner] * self.count + tokens[inner + 1], return_inverse=True)
             apart = self._stay_apart(pairs // self.count, pairs % self.count)
             right[owner[inner[~apart[which]]]] = False
-        encoded = {piece: np.array(found if fits else self._merge(piece), dtype="<u4").tobytes()
-                   for piece, found, fits in zip(distinct, proposed, right.tolist(), strict=True)}
-        return [b"".join(part.to_bytes(4, "little") if isinstance(part, int) else encoded[part] for part in parts)
-                for parts in pieces]
+        return [array("I", found if fits else self._merge(piece)).tobytes()
+                for piece, found, fits in zip(pieces, proposed, right.tolist(), strict=True)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [WHITE_SPACE.split(text) if INFORMATION_SEPARATORS.search(text) else text.split()
                  for text in (text or "" for text in texts)]
-        self._learn_words(set().union(*split))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-    def _learn_words(self, distinct: set[str]) -> None:
-        """Encode the words that aren't known. The words of the latest texts are kept, in two generations."""
-        if len(self.words) > CACHED_WORDS:
-            self.words, self.older_words = {}, self.words
-        unseen = distinct.difference(self.words)
-        known = unseen.intersection(self.older_words)
-        self.words.update(zip(known, map(self.older_words.__getitem__, known), strict=True))
-        new = list(unseen.difference(known))
+        new = self.words.unknown(set().union(*split))
         self.words.update(zip(new, self._encode_words(new), strict=True))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, packed: bytes) -> str:
         """The names of the tokens, separated by spaces; the tokenizer defines no other decoder."""
