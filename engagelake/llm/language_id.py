@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelake.llm.texts import chunks, text_udf, unused_name
@@ -101,11 +101,15 @@ class LanguageModel:
 
 
 def training_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
-    """At most ``per_language`` whole texts of each language, chosen by a hash of their id."""
-    order = Window.partitionBy("lang").orderBy("place", "doc_id")
-    chosen = (labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("place"))
-              .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_language))
-    return labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
+    """About ``per_language`` whole texts of each language, all if it has fewer.
+
+    A hash of the id decides, against a share that follows from the language's number of
+    rows, so that a language with most of the rows needs no ranking in one task. The sizes are
+    broadcast: they are one row per language, as many as the model keeps tables for.
+    """
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) / 1_000_000_000
+    return labelled.join(F.broadcast(sizes), "lang").filter(place * F.col("rows") < per_language).drop("rows")
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
