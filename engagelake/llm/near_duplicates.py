@@ -6,7 +6,9 @@ tree by path puts documents with long common prefixes side by side. Documents th
 first four values lie in one region. Each looks there at its nearest neighbours, which in a
 crowded region are those with longer common prefixes, and 128-bit sketches of the sets pick
 the most similar. Such candidates are confirmed on their full sets, and links are followed to
-connected groups.
+connected groups. In a region with more documents than candidates, a second search then
+compares those outside the region's largest group with all documents of other groups there,
+so that the first search's bounds lose no link between groups.
 
 Documents with equal sets are one class from the start, so that copies, however many, are
 neither compared nor expanded into pairs.
@@ -15,6 +17,7 @@ neither compared nor expanded into pairs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +37,13 @@ REGION_DEPTH = 4
 # Neighbours looked at in each tree, and how many of them, those with the most similar sketches, become candidates.
 WINDOW = 96
 PARTNERS = 4
-# Sketches of sets that share 85% of their union differ in 9.6 of 128 bits on average, with a deviation of 3.
-MOST_DIFFERING = 20
+# Sketches hold four bits of each of 128 values. For sets that share 85% of their union, the first bits differ in 9.6
+# values on average, with a deviation of 3; any of the four bits differs in 18 values, with a deviation of 4.
+SKETCH_BITS = 4
+MOST_DIFFERING = 24
+MOST_DIFFERING_VALUES = 35
+# Parts in which the second search takes a region, so that a crowded one is shared among tasks.
+REGION_PARTS = 16
 # One odd factor per hash function; the shingles are hashes already.
 FACTORS = np.random.default_rng(11).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SET_BLOCK = 4096
@@ -62,7 +70,8 @@ def _features(texts: list[str | None]) -> Iterator[tuple]:
             yield 0, None, None, None, None
             continue
         values = signature(shingles)
-        sketch = np.packbits((values[:128] >> np.uint64(20) & np.uint64(1)).astype(bool)).view(np.int64)
+        bits = values[:128] >> np.arange(20, 20 + SKETCH_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
+        sketch = np.packbits(bits.astype(bool)).view(np.int64)
         values = values.reshape(TREES, DEPTH)
         region = trees.copy()
         for value in values[:, :REGION_DEPTH].T:
@@ -124,19 +133,55 @@ def neighbour_pairs(classes: DataFrame) -> DataFrame:
     return ordered.select("region", "member", "left", "right").mapInArrow(paired, "a long, b long").distinct()
 
 
+def remaining_pairs(classes: DataFrame, roots: DataFrame, least_percent: int) -> DataFrame:
+    """Distinct pairs ``a < b`` from different groups that share a crowded region and have similar sketches and sizes.
+
+    ``roots`` holds the groups found so far. Members of one group need no further links, so
+    only those outside a region's largest group search it.
+    """
+    members = (classes.join(roots, F.col("member") == F.col("node"), "left")
+               .select("member", F.coalesce("root", "member").alias("group"), "n_shingles", "sketch", F.explode("regions").alias("region")))
+    crowded = (members.groupBy("region", "group").agg(F.count("*").alias("n"))
+               .groupBy("region").agg(F.sum("n").alias("n"), F.count("*").alias("groups"), F.max_by("group", F.struct("n", "group")).alias("largest"))
+               .filter((F.col("n") > PARTNERS + 1) & (F.col("groups") > 1)).select("region", "largest"))
+    inside = materialize(members.join(crowded, "region"), "crowded-regions")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(REGION_PARTS - 1)))
+    one = inside.filter(F.col("group") != F.col("largest")).withColumn("part", parts).alias("one")
+    other = inside.withColumn("part", F.pmod(F.xxhash64("member"), F.lit(REGION_PARTS)).cast("int")).alias("other")
+    unequal = [F.col("one.sketch")[k].bitwiseXOR(F.col("other.sketch")[k]) for k in range(2 * SKETCH_BITS)]
+    differing = sum(F.bit_count(reduce(Column.bitwiseOR, unequal[half::2])) for half in (0, 1))
+    sizes = F.col("one.n_shingles"), F.col("other.n_shingles")
+    near = ((F.col("one.region") == F.col("other.region")) & (F.col("one.part") == F.col("other.part"))
+            & (F.col("one.group") != F.col("other.group"))
+            & (100 * F.least(*sizes) >= least_percent * F.greatest(*sizes)) & (differing <= MOST_DIFFERING_VALUES))
+    ends = F.col("one.member"), F.col("other.member")
+    return one.join(other, near).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+
+def common_sizes(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many elements a sorted set shares with each of the other sets, none of them empty."""
+    joined = np.concatenate(others)
+    found = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+    starts = np.cumsum([0, *map(len, others[:-1])])
+    return np.add.reduceat(found.astype(np.int64), starts)
+
+
 def common_shingles(first: Column, second: Column) -> Column:
-    """Sizes of the intersection and the union of two texts' sets."""
+    """Sizes of the intersection and the union of two texts' sets, for texts with words."""
     def column(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, others in batches:
-            common, joint, before, own = [], [], None, None
-            for text, other in zip(texts, others, strict=True):
-                if text != before:
-                    before, own = text, shingle_set(text.as_py())
-                against = shingle_set(other.as_py())
-                shared = len(own) + len(against) - len(np.union1d(own, against))
-                common.append(shared)
-                joint.append(len(own) + len(against) - shared)
-            yield pa.StructArray.from_arrays([pa.array(common, pa.int64()), pa.array(joint, pa.int64())], names=["common", "joint"])
+        for batch in batches:
+            # Each distinct text is hashed once a batch; rows are taken by the side with fewer texts.
+            few, many = sorted((texts.dictionary_encode() for texts in batch), key=lambda texts: len(texts.dictionary))
+            own, others = ([shingle_set(text.as_py()) for text in texts.dictionary] for texts in (few, many))
+            code, other = few.indices.to_numpy(), many.indices.to_numpy()
+            common = np.zeros(len(code), dtype=np.int64)
+            rows = np.argsort(code, kind="stable")
+            for same in np.split(rows, np.flatnonzero(np.diff(code[rows])) + 1):
+                if len(same):
+                    common[same] = common_sizes(own[code[same[0]]], [others[k] for k in other[same]])
+            sizes = [np.array([len(found) for found in sets], dtype=np.int64) for sets in (own, others)]
+            joint = sizes[0][code] + sizes[1][other] - common
+            yield pa.StructArray.from_arrays([pa.array(common), pa.array(joint)], names=["common", "joint"])
 
     return F.arrow_udf(column, "struct<common:long,joint:long>").asNondeterministic()(first, second)
 
@@ -164,11 +209,15 @@ def duplicate_groups(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
     features = materialize(set_features(documents), "set-features")
     classes = materialize(
         features.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-        .agg(F.min("doc_id").cast("long").alias("member"), F.count("*").alias("n"),
+        .agg(F.min("doc_id").cast("long").alias("member"), F.count("*").alias("n"), F.first("n_shingles").alias("n_shingles"),
              F.first("regions").alias("regions"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch")), "set-classes")
     pairs = materialize(neighbour_pairs(classes), "neighbours")
     links = materialize(confirmed_links(pairs, documents, least_percent), "links")
     roots = connected_components(links)
+    missed = materialize(remaining_pairs(classes, roots, least_percent).join(pairs, ["a", "b"], "left_anti"), "remaining")
+    more = materialize(confirmed_links(missed, documents, least_percent), "more-links")
+    if not more.isEmpty():
+        roots = connected_components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(more))
     grouped = (classes.select("set_key", "member", "n").join(roots, F.col("member") == F.col("node"), "left")
                .filter("n > 1 or root is not null")
                .select("set_key", F.coalesce("root", "member").alias("component")))

@@ -174,7 +174,22 @@ def test_fingerprints_estimate_likeness(documents, texts, nothing):
     assert fingerprints.compared_fingerprints(nothing).count() == 0
 
 
-def test_duplicate_groups_match_all_pairs(spark, documents, nothing):
+def groups_by_all_pairs(texts):
+    """The smallest id that links reach, from comparing each text's set with every other."""
+    root, sets = {i: i for i in texts}, {i: shingles(text) for i, text in texts.items()}
+
+    def find(i):
+        return i if root[i] == i else find(root[i])
+
+    for a, one in sets.items():
+        for b, other in sets.items():
+            if a < b and one and 100 * len(one & other) >= 85 * len(one | other):
+                first, second = sorted((find(a), find(b)))
+                root[second] = first
+    return {i: find(i) for i in texts}
+
+
+def test_duplicate_groups_match_all_pairs(spark, nothing):
     source, texts = random.Random(3), {}
     for group in range(12):
         words = [f"w{source.randrange(400)}" for _ in range(source.choice([4, 12, 60, 200]))]
@@ -184,22 +199,26 @@ def test_duplicate_groups_match_all_pairs(spark, documents, nothing):
                 changed[source.randrange(len(words))] = f"x{source.randrange(999)}"
             texts[100 + group * 5 + copy] = " ".join(changed)
     texts |= {1: None, 2: " ", 3: ""}
-    root = {i: i for i in texts}
+    expected = groups_by_all_pairs(texts)
+    frame = spark.createDataFrame([(i, text, None, "x") for i, text in texts.items()], DOCUMENTS)
+    found = by_id(near_duplicates.duplicate_groups(frame))
+    assert {i: row.component_id for i, row in found.items()} == expected
+    assert {row.doc_id for row in near_duplicates.keep_one_of_each(frame).collect()} == set(expected.values())
+    assert near_duplicates.duplicate_groups(nothing).count() == 0
 
-    def find(i):
-        return i if root[i] == i else find(root[i])
 
-    for a in texts:
-        for b in texts:
-            one, other = shingles(texts[a]), shingles(texts[b])
-            if a < b and one and 100 * len(one & other) >= 85 * len(one | other):
-                first, second = sorted((find(a), find(b)))
-                root[second] = first
+def test_crowded_region_loses_no_link(spark):
+    """Many variants of one text whose likeness lies around the limit, so that most neighbours aren't linked."""
+    source, words = random.Random(8), [f"w{k}" for k in range(120)]
+    texts = {}
+    for i in range(700):
+        changed = list(words)
+        for k in source.sample(range(len(words)), source.choice([1, 2, 2, 3])):
+            changed[k] = f"x{source.randrange(40)}"
+        texts[i] = " ".join(changed)
     frame = spark.createDataFrame([(i, text, None, "x") for i, text in texts.items()], DOCUMENTS)
     found = by_id(near_duplicates.duplicate_groups(frame))
-    assert {i: row.component_id for i, row in found.items()} == {i: find(i) for i in texts}
-    assert {row.doc_id for row in near_duplicates.keep_one_of_each(frame).collect()} == {find(i) for i in texts}
-    assert near_duplicates.duplicate_groups(nothing).count() == 0
+    assert {i: row.component_id for i, row in found.items()} == groups_by_all_pairs(texts)
 
 
 def test_archives_keep_one_payload(spark, scratch):
