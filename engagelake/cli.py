@@ -21,13 +21,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from engagelake.plans import engagement_reports, feeds, loads, page_view_reports, register_reports, segmentation
+from engagelake.plans import (delivery_reports, engagement_reports, feeds, loads, page_view_reports, register_reports,
+                              segmentation)
 from engagelake.session import build_session
 from engagelake.sources.schema import SESSIONS, STUDENT_FOLLOW_SUBJECT
 from engagelake.streaming.ingest import start_ingest
 from engagelake.streaming.source import read_feed_files
 
-REPORT_MODULES = (page_view_reports, segmentation, register_reports, engagement_reports, feeds, loads)
+REPORT_MODULES = (page_view_reports, segmentation, register_reports, engagement_reports, delivery_reports, feeds, loads)
 FEEDS = {"sessions": SESSIONS, "follows": STUDENT_FOLLOW_SUBJECT}
 
 

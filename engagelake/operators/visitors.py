@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 
 from engagelake.sources.tables import CATEGORY, TOTAL, VISITOR
 
-# Name of the matrix column that counts views with no category.
-UNCATEGORIZED = "uncategorized"
-# Name of the matrix column that counts views whose category is the empty string.
-BLANK_CATEGORY = "blank"
-
 
 def known_visitors(page_views: DataFrame, visitor: str = VISITOR) -> DataFrame:
     """Views that carry a visitor key."""
@@ -50,66 +45,18 @@ def named_category_matrix(page_views: DataFrame, categories: list[str], visitor:
             .groupBy(visitor).agg(*counts, F.count(F.lit(1)).alias(total)))
 
 
-def category_column_names(values: list[str | None], reserved: tuple[str, ...] = (VISITOR, TOTAL)) -> list[str]:
-    """Column names for category values in a wide matrix.
+def category_matrix(page_views: DataFrame, visitor: str = VISITOR, category: str = CATEGORY,
+                    total: str = TOTAL, measure: str | None = None) -> DataFrame:
+    """One row per visitor: ``categories``, a list of (category, views), and the views in all.
 
-    A value keeps its text as the name. NULL becomes ``uncategorized`` and the
-    empty string ``blank``. Spark resolves names without case, so values that
-    differ only in case collide (``Lesson`` and ``lesson``); in code-point order
-    the first keeps its name and the others get ``~2``, ``~3``, ... A value equal
-    to a ``reserved`` name (the key and total columns) always gets a suffix.
-    """
-    names: list[str] = []
-    used: dict[str, int] = {r.lower(): 1 for r in reserved}
-    for v in values:
-        base = UNCATEGORIZED if v is None else (BLANK_CATEGORY if v == "" else v)
-        key = base.lower()
-        used[key] = used.get(key, 0) + 1
-        names.append(base if used[key] == 1 else f"{base}~{used[key]}")
-    return names
-
-
-def discover_categories(page_views: DataFrame, category: str = CATEGORY,
-                        max_values: int = 10_000, visitor: str = VISITOR) -> list[str | None]:
-    """Distinct category values of views with a visitor, in code-point order (NULL first).
-
-    Only distinct values reach the driver, at most ``max_values`` of them;
-    more is an error, as for Spark's own pivot.
-    """
-    rows = (known_visitors(page_views, visitor).select(category).distinct()
-            .orderBy(F.col(category).asc_nulls_first()).limit(max_values + 1).collect())
-    if len(rows) > max_values:
-        raise ValueError(f"more than {max_values} distinct values in {category!r}; pass the values to keep")
-    return [r[0] for r in rows]
-
-
-def category_matrix(page_views: DataFrame, values: list[str | None] | None = None,
-                    visitor: str = VISITOR, category: str = CATEGORY, total: str = TOTAL,
-                    max_values: int = 10_000, measure: str | None = None) -> DataFrame:
-    """Wide matrix ``(visitor, <one column per category>, count_all_access)``.
-
-    Categories are ``values`` or, when omitted, all values found on views with a
-    visitor.
-    Cells count views, 0 when none; NULL categories count under
-    ``uncategorized``. Views without a visitor are left out. One shared scan and
-    one aggregate produce both the cells and the total. With ``measure`` the input
-    holds pre-counted rows (such as a daily rollup) and the cells sum that column.
+    The list is in order of category, NULL first, and holds only categories that the visitor
+    has viewed, so any number of categories fits. With ``measure`` the input holds counted
+    rows (such as a daily rollup) and that column is summed.
     """
-    if values is None:
-        values = discover_categories(page_views, category, max_values, visitor)
-    names = category_column_names(values, (visitor, total))
-    cat = F.col(category)
-    matches = [cat.eqNullSafe(F.lit(v)) if v is not None else cat.isNull() for v in values]
-    if measure is None:
-        cells = [F.count_if(m).alias(n) for m, n in zip(matches, names)]
-        overall = F.count(F.lit(1))
-    else:
-        amount = F.col(measure).cast("bigint")
-        cells = [F.coalesce(F.sum(F.when(m, amount).otherwise(F.lit(0))), F.lit(0)).cast("bigint").alias(n)
-                 for m, n in zip(matches, names)]
-        overall = F.coalesce(F.sum(amount), F.lit(0)).cast("bigint")
-    return (known_visitors(page_views, visitor)
-            .groupBy(visitor).agg(*cells, overall.alias(total)))
+    views = F.count(F.lit(1)) if measure is None else F.sum(measure)
+    return (known_visitors(page_views, visitor).groupBy(visitor, category).agg(views.alias("views"))
+            .groupBy(visitor).agg(F.sort_array(F.collect_list(F.struct(category, "views"))).alias("categories"),
+                                  F.sum("views").alias(total)))
 
 
 def top_k(df: DataFrame, measure: str, key: str | Column, k: int = 10) -> DataFrame:

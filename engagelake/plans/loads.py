@@ -109,6 +109,41 @@ SELECT StudentId, {utc_time_sql('PaymentDate')} AS PaymentDate, PlanType FROM su
 """
 
 
+def latest_students(students: DataFrame, exports: DataFrame) -> DataFrame:
+    """The latest version of each student, without those whose latest version is deleted.
+
+    Exports are newer than ``students``; among them the latest export wins, then the greatest
+    row id. A version counts whole, so its NULLs replace older values.
+    """
+    columns = [c for c, _ in STUDENTS.columns]
+    first = students.select(*columns, F.lit(None).cast("timestamp").alias("exported_at"),
+                            F.lit(None).cast("bigint").alias("row_id"), F.lit(False).alias("Deleted"))
+    versions = first.unionByName(exports.select(*first.columns))
+    newest = versions.groupBy("Id").agg(
+        F.max_by(F.struct(*columns[1:], "Deleted"), F.struct(F.col("exported_at").isNotNull(), "exported_at", "row_id")).alias("latest"))
+    return newest.where(~F.coalesce("latest.Deleted", F.lit(False))).select("Id", *(f"latest.{c}" for c in columns[1:]))
+
+
+def merge_student_exports(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
+    """Replace the students table with the register brought up to date from its later exports.
+
+    A failed merge leaves the old table, and merging the same exports again changes nothing.
+    """
+    store = store or catalog_store(spark, new_run_dir(spark, "relational"))
+    merged = latest_students(read_table(spark, data_dir, STUDENTS.name), read_table(spark, data_dir, "student_exports"))
+    load_relational(merged, STUDENTS, store)
+    return store.read(spark, STUDENTS.name)
+
+
+MERGE_STUDENT_EXPORTS_SQL = f"""
+WITH v AS (SELECT Id, RegisteredDate, State, City, UniversityId, CourseId, SignupSource, Deleted, exported_at, row_id FROM student_exports
+           UNION ALL SELECT Id, RegisteredDate, State, City, UniversityId, CourseId, SignupSource, FALSE, NULL, NULL FROM students),
+n AS (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY exported_at DESC NULLS LAST, row_id DESC NULLS LAST) AS k FROM v)
+SELECT Id, {utc_time_sql('RegisteredDate')} AS RegisteredDate, State, City, UniversityId, CourseId, SignupSource
+FROM n WHERE k = 1 AND Deleted IS NOT TRUE
+"""
+
+
 def _ingest(raw: DataFrame, dataset: Dataset, path: str, replace_days: bool) -> lake.LakeWrite:
     if dataset.date_column is None:
         raise ValueError(f"dataset {dataset.name!r} needs a date rule to be written into the lake")
@@ -259,6 +294,29 @@ def refresh(spark: SparkSession, data_dir: str, base: str, run_date: dt.date | s
     return counts
 
 
+def refresh_with_delta(spark: SparkSession, delta: DataFrame, base: str, run_date: dt.date | str) -> int:
+    """Add the page views that arrived since the last run, then write the run date's matrix of the whole lake.
+
+    Each run keeps its rows in a folder of its own, partitioned by event day: late rows remove
+    nothing that earlier runs stored, and repeating a run replaces only its own rows. Views per
+    visitor and category are kept per run too, so that a night costs its delta, not the whole
+    lake. Such a lake is separate from that of :func:`refresh`. Returns the rows added.
+    """
+    stored = f"{delta_lake_path(base)}/run={run_date}"
+    typed = lake.with_date_parts(apply_declared_schema(delta, PAGE_VIEWS, strict=False), PAGE_VIEWS.date_column)
+    rows = lake.write_lake(normalize_column_names(typed), stored, mode="overwrite")
+    counts = f"{base}/aggregates/visitor_category_runs"
+    visitor_category_counts(lake.read_lake(spark, stored, lake_events_schema())).write.mode("overwrite").parquet(f"{counts}/run={run_date}")
+    matrix = category_matrix(spark.read.schema(ROLLUP_SCHEMA).parquet(counts), measure="views")
+    lake.write_snapshot(matrix, f"{base}/snapshots", "user_categories", run_date)
+    return rows
+
+
+def delta_lake_path(base: str) -> str:
+    """Folder of the lake that grows by one sub-folder per run."""
+    return f"{base}/lake/event_runs"
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
     """Run the nightly refresh into a new folder and report rows per dataset."""
     counts = refresh(spark, data_dir, new_run_dir(spark, "daily_refresh"), run_date)

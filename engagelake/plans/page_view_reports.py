@@ -7,7 +7,7 @@ result in DuckDB SQL over the raw tables, for testing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagelake.functions.keys import client_of
@@ -190,16 +190,51 @@ GROUP BY page_name ORDER BY views DESC, page_name LIMIT 10
 
 
 def visitor_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide visitor-by-category matrix that the nightly snapshot stores.
+    """The visitor-by-category matrix that the nightly snapshot stores.
 
-    One row per visitor, one column of views per category found in the data
-    (NULL as ``uncategorized``, the empty string as ``blank``, case-colliding
-    names suffixed ``~2``, ...), and ``count_all_access``; the cells of a row sum
-    to its total.
+    One row per visitor: ``categories`` lists its (category, views) in order of category,
+    NULL first, and ``count_all_access`` is their sum.
     """
     return V.category_matrix(page_views(spark, data_dir))
 
 
+def preview_visitor_matrix(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Any ``n`` visitors with their total views, for a first look."""
+    return V.visitor_totals(page_views(spark, data_dir)).limit(n)
+
+
+def page_category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a view of one page category follows another within a tracker session.
+
+    Repeated events count once; views without a session or a readable time are left out. A
+    session is ordered hour by hour, then the hours' ends are joined, so that a session with
+    very many views is shared among tasks.
+    """
+    events = (page_views(spark, data_dir).where(F.col("session_uuid").isNotNull())
+              .select("session_uuid", "uuid", CATEGORY, parse_timestamp("at").alias("at"))
+              .where(F.col("at").isNotNull()).distinct()
+              .select("session_uuid", F.floor(F.unix_seconds("at") / 3600).alias("hour"),
+                      F.struct("at", "uuid").alias("place"), F.struct(CATEGORY).alias("category")))
+    within = Window.partitionBy("session_uuid", "hour").orderBy("place")
+    hours = events.groupBy("session_uuid", "hour").agg(F.min_by("category", "place").alias("category"),
+                                                       F.max_by("category", "place").alias("last"))
+    between = Window.partitionBy("session_uuid").orderBy("hour")
+    steps = (events.select(F.lag("category").over(within).alias("before"), "category")
+             .unionByName(hours.select(F.lag("last").over(between).alias("before"), "category")))
+    return (steps.where(F.col("before").isNotNull())
+            .groupBy(F.col(f"before.{CATEGORY}").alias("from_category"), F.col(f"category.{CATEGORY}").alias("to_category"))
+            .agg(F.count("*").alias("steps")))
+
+
+PAGE_CATEGORY_TRANSITIONS_SQL = f"""
+WITH e AS (SELECT DISTINCT session_uuid AS s, uuid, page_category AS c, {_AT} AS a FROM page_views
+           WHERE session_uuid IS NOT NULL AND {_AT} IS NOT NULL),
+p AS (SELECT lag(c) OVER w AS from_category, c AS to_category, row_number() OVER w AS n FROM e
+      WINDOW w AS (PARTITION BY s ORDER BY a, uuid))
+SELECT from_category, to_category, count(*) AS steps FROM p WHERE n > 1 GROUP BY 1, 2
+"""
+
+
 def session_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth of each tracker session: views, distinct page titles, and the first and
     last readable event time with the span between them in seconds."""

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("page_views", "students", "courses", "universities", "subjects", "subscriptions",
-          "session_feed", "follow_feed")
+          "session_feed", "follow_feed", "page_view_receipts", "student_exports")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

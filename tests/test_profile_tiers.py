@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from engagelake.operators import profile as P
 from engagelake.operators import tiers as TR
-from engagelake.operators.visitors import category_column_names, category_matrix, top_k
+from engagelake.operators.visitors import category_matrix, top_k
 
 
 def values_frame(spark, values, name="x"):
@@ -111,19 +111,17 @@ def test_fit_tiers_with_uneven_counts_finds_every_distinct_value(spark):
     assert [c[0] for c in TR.fit_tiers(df, ["x"]).centres] == [1.0, 2.0, 3.0]
 
 
-def test_category_names_are_unique_without_case():
-    names = category_column_names([None, "", "Home", "home", " lesson ", "count_all_access"])
-    assert names == ["uncategorized", "blank", "Home", "home~2", " lesson ", "count_all_access~2"]
-    assert len({n.lower() for n in names}) == len(names)
+def test_category_matrix_lists_sum_to_total(spark):
+    df = spark.createDataFrame([("1@W", "a"), ("1@W", None), (None, "a"), ("2@ios", "A"), ("2@ios", "a"), ("2@ios", "a")],
+                               "student_id_client_type string, page_category string")
+    got = {r[0]: ([tuple(c) for c in r.categories], r.count_all_access) for r in category_matrix(df).collect()}
+    assert got == {"1@W": ([(None, 1), ("a", 1)], 2), "2@ios": ([("A", 1), ("a", 2)], 3)}
 
 
-def test_category_matrix_cells_sum_to_total(spark):
-    df = spark.createDataFrame([("1@W", "a"), ("1@W", None), (None, "a"), ("2@ios", "A"), ("2@ios", "a")],
-                               "student_id_client_type string, page_category string")
-    m = category_matrix(df)
-    assert m.columns == ["student_id_client_type", "uncategorized", "A", "a~2", "count_all_access"]
-    got = {r[0]: tuple(r[1:]) for r in m.collect()}
-    assert got == {"1@W": (1, 0, 1, 2), "2@ios": (0, 1, 1, 2)}
+def test_category_matrix_takes_any_number_of_categories(spark):
+    df = spark.range(12_000).selectExpr("'1@web' AS student_id_client_type", "cast(id AS string) AS page_category")
+    row = category_matrix(df).first()
+    assert len(row.categories) == row.count_all_access == 12_000
 
 
 def test_top_k_breaks_ties_by_key(spark):
@@ -140,16 +138,3 @@ def test_histogram_bins_cover_every_value(spark, values, bins):
     for r in rows:
         inside = [v for v in values if r.lo <= v < r.hi or (r.bin == bins and r.lo <= v)]
         assert r.n == len(inside)
-
-
-def test_matrix_with_dotted_and_spaced_categories_round_trips(spark, scratch):
-    from engagelake.sources import lake
-
-    df = spark.createDataFrame([("1@web", "b.c"), ("1@web", "d e"), ("2@ios", "d e"), ("2@ios", "")],
-                               "student_id_client_type string, page_category string")
-    m = category_matrix(df)
-    assert m.columns == ["student_id_client_type", "blank", "b.c", "d e", "count_all_access"]
-    assert lake.write_snapshot(m, scratch, "user_categories", "2026-10-01") == 2
-    back = lake.read_snapshot(spark, scratch, "user_categories", "2026-10-01")
-    got = {r[0]: tuple(r[1:]) for r in back.collect()}
-    assert back.columns == m.columns and got == {"1@web": (0, 1, 1, 2), "2@ios": (1, 0, 1, 2)}

@@ -69,3 +69,19 @@ def test_rollup_day_left_without_visitors_is_replaced(spark, scratch):
         loads.update_daily_rollup(spark, lake_path, rollup_path, written.days)
     rollup = spark.read.schema(lake.lake_schema(loads.ROLLUP_SCHEMA)).parquet(rollup_path)
     assert rollup.where("student_id_client_type IS NOT NULL").count() == 0
+
+
+def test_late_rows_of_a_delta_keep_earlier_ones(spark, scratch):
+    """Page views made up for the test: the second night brings late rows for the first night's day."""
+    def night(*rows):
+        return spark.createDataFrame(list(rows), "uuid string, at string, student_id_client_type string, page_category string")
+
+    first = night(("u1", "2026-09-03 10:00:00", "1@web", "lesson"), ("u2", "2026-09-03 11:00:00", "2@web", None), ("u3", "N/A", None, "file"))
+    second = night(("u4", "2026-09-03 12:00:00", "1@web", "file"), ("u5", "2026-09-04 10:00:00", "1@web", "lesson"))
+    for delta, run_date in ((first, "2026-09-04"), (second, "2026-09-05"), (second, "2026-09-05"), (night(), "2026-09-06")):
+        assert loads.refresh_with_delta(spark, delta, scratch, run_date) == delta.count()
+    events = lake.read_lake(spark, loads.delta_lake_path(scratch), loads.lake_events_schema())
+    assert sorted(r.uuid for r in events.collect()) == ["u1", "u2", "u3", "u4", "u5"]
+    matrix = {r[0]: ([tuple(c) for c in r.categories], r.count_all_access)
+              for r in lake.read_snapshot(spark, f"{scratch}/snapshots", "user_categories", "2026-09-06").collect()}
+    assert matrix == {"1@web": ([("file", 1), ("lesson", 2)], 3), "2@web": ([(None, 1)], 1)}

@@ -4,10 +4,10 @@ import importlib
 
 import pytest
 
-from engagelake.plans import engagement_reports, feeds, loads, page_view_reports, register_reports, segmentation
-from duckdb_compare import assert_same, duck_connection
+from engagelake.plans import delivery_reports, engagement_reports, feeds, loads, page_view_reports, register_reports, segmentation
+from duckdb_compare import assert_same, duck_connection, normalized_rows, spark_rows
 
-MODULES = (page_view_reports, segmentation, register_reports, engagement_reports, loads, feeds)
+MODULES = (page_view_reports, segmentation, register_reports, engagement_reports, loads, feeds, delivery_reports)
 
 
 def report_pairs():
@@ -52,12 +52,15 @@ def test_top_k_reports_keep_their_order(spark, data_root, fn):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_visitor_category_matrix_agrees_with_long_form(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
-    wide = page_view_reports.visitor_category_matrix(spark, data_dir)
-    cells = [c for c in wide.columns if c not in ("student_id_client_type", "count_all_access")]
-    assert len({c.lower() for c in wide.columns}) == len(wide.columns)
-    rows = wide.collect()
-    assert all(sum(r[c] for c in cells) == r["count_all_access"] for r in rows)
-    long_rows = page_view_reports.visitor_category_counts(spark, data_dir).count()
-    assert sum(1 for r in rows for c in cells if r[c] > 0) == long_rows
-    totals = {r[0]: r[1] for r in page_view_reports.visitor_access_totals(spark, data_dir).collect()}
-    assert {r["student_id_client_type"]: r["count_all_access"] for r in rows} == totals
+    matrix = page_view_reports.visitor_category_matrix(spark, data_dir).collect()
+    assert all(sum(c.views for c in r.categories) == r.count_all_access for r in matrix)
+    cells = [(r.student_id_client_type, c.page_category, c.views) for r in matrix for c in r.categories]
+    assert normalized_rows(cells) == spark_rows(page_view_reports.visitor_category_counts(spark, data_dir))
+
+
+@pytest.mark.parametrize("n", [3, 10**6])
+def test_preview_shows_true_rows(spark, data_root, n):
+    data_dir = f"{data_root}/odd"
+    totals = set(map(tuple, page_view_reports.visitor_access_totals(spark, data_dir).collect()))
+    shown = list(map(tuple, page_view_reports.preview_visitor_matrix(spark, data_dir, n).collect()))
+    assert len(shown) == len(set(shown)) == min(n, len(totals)) and set(shown) <= totals
