@@ -6,9 +6,12 @@ seen it, an escape probability is paid and the next shorter context is asked, do
 shares. The language with the shortest code for the whole text wins.
 
 Bytes are first mapped to a few symbols: lower-case letters and the most frequent bytes
-beyond ASCII in the sample have one each, all others share one. With frozen counts the
-cost of a symbol after three others is a constant, so that scoring is one table lookup per
-byte for all languages.
+beyond ASCII in the sample have one each, the other ASCII bytes share one and so do the other
+bytes beyond ASCII. With frozen counts the cost of a symbol after three others is a constant,
+so that scoring is one table lookup per byte for all languages.
+
+The most likely language says nothing about whether a text is in any known language at all.
+That shows in its code length per byte, which is held against that of labelled texts.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +29,33 @@ from engagelake.sources.tables import read_table
 from engagelake.sources.workspace import materialize
 
 CONTEXT = 3
-SYMBOLS = 40
+SYMBOLS = 41
 SAMPLE_PER_LANGUAGE = 2000
 UNKNOWN = "und"
 LEAST_SCORE = 0.5
+# A text may take so many times the bits per byte that all but the last hundredth of the labelled texts stay within.
+USUAL_SHARE = 0.99
+LENIENCE = 2.0
 LETTERS = b"abcdefghijklmnopqrstuvwxyz"
 
 
 def symbol_table(frequent: Iterable[int]) -> bytes:
-    """The symbol of each byte: 0 for all that have none of their own."""
-    table = bytearray(256)
-    for symbol, byte in enumerate([*LETTERS, *frequent][:SYMBOLS - 1], start=1):
+    """The symbol of each byte; without one of its own, 0 in ASCII and the last one beyond it."""
+    table = bytearray(128) + bytes([SYMBOLS - 1]) * 128
+    for symbol, byte in enumerate([*LETTERS, *frequent][:SYMBOLS - 2], start=1):
         table[byte] = symbol
     return bytes(table)
 
 
+def shared_byte_bits(table: bytes, counts: dict[int, int]) -> np.ndarray:
+    """Bits that tell each byte beyond ASCII from those it shares the last symbol with; an unseen one costs most."""
+    shared = [byte for byte in range(128, 256) if table[byte] == SYMBOLS - 1]
+    seen = np.array([counts.get(byte, 0) + 1 for byte in shared])
+    bits = np.zeros(256)
+    bits[shared] = np.log2(seen.sum() / seen)
+    return bits
+
+
 def context_codes(texts: list[str], table: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A number for each symbol with the three before it, and where each text starts.
 
@@ -73,15 +89,21 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
 
 
 class LanguageModel:
-    """The learned languages, the byte-to-symbol table and the bits per code and language."""
+    """The learned languages, the byte-to-symbol table and the bits per code and language.
 
-    def __init__(self, languages: list[str], table: bytes, bits: np.ndarray):
-        self.languages, self.table, self.bits = languages, table, bits
+    ``byte_bits`` are the further bits of bytes that share a symbol, equal for all languages.
+    ``limits`` has the most bits per byte that a text in each language may take.
+    """
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """Language and its share of the total probability, languages being equally likely before."""
-        known = [text for text in texts if text and self.languages and any(map(str.isalpha, text))]
-        best, share = [], []
+    def __init__(self, languages: list[str], table: bytes, bits: np.ndarray, byte_bits: np.ndarray,
+                 limits: dict[str, float] | None = None):
+        self.languages, self.table, self.bits, self.byte_bits, self.limits = languages, table, bits, byte_bits, limits or {}
+
+    def measure(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
+        """Language, its share of the total probability (languages being equally likely before) and its bits per byte."""
+        has_letters = [bool(text and self.languages and any(map(str.isalpha, text))) for text in texts]
+        known = [text for text, has in zip(texts, has_letters, strict=True) if has]
+        found = iter(())
         if known:
             codes, starts = context_codes(known, self.table)
             # The last codes of each text stand for the symbols before the next one.
@@ -90,14 +112,21 @@ class LanguageModel:
             for k in range(1, CONTEXT + 1):
                 cost[starts + lengths - k] = 0
             totals = np.add.reduceat(cost, starts, axis=0, dtype=np.float64)
-            best = totals.argmin(axis=1).tolist()
-            share = (1 / np.exp2(totals.min(axis=1, keepdims=True) - totals).sum(axis=1)).tolist()
-        found = zip(best, share, strict=True)
-        return [self._named(*next(found)) if text and self.languages and any(map(str.isalpha, text)) else (UNKNOWN, 0.0)
-                for text in texts]
+            least = totals.min(axis=1)
+            share = 1 / np.exp2(least[:, None] - totals).sum(axis=1)
+            further = [0.0 if text.isascii() else self.byte_bits[np.frombuffer(text.encode(), dtype=np.uint8)].sum() for text in known]
+            names = [self.languages[k] for k in totals.argmin(axis=1)]
+            found = zip(names, share.tolist(), ((least + further) / (lengths - CONTEXT)).tolist(), strict=True)
+        return [next(found) if has else (UNKNOWN, 0.0, 0.0) for has in has_letters]
 
-    def _named(self, language: int, share: float) -> tuple[str, float]:
-        return self.languages[language], share
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Language and its share of the total probability, languages being equally likely before."""
+        return [(language, share) for language, share, _ in self.measure(texts)]
+
+    def recognise(self, texts: list[str | None], least_score: float) -> list[bool]:
+        """Whether each text is in a known language: no other is as likely, and its code is about as short as usual there."""
+        return [language != UNKNOWN and share >= least_score and bits <= self.limits.get(language, np.inf)
+                for language, share, bits in self.measure(texts)]
 
 
 def training_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
@@ -116,12 +145,14 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     """Learn from the ``text`` and ``lang`` of a bounded sample of the rows that have both.
 
     The driver receives counts whose number is bounded by the symbols, not the texts. With
-    no labelled text, the model knows no language.
+    no labelled text, the model knows no language. The limits on the bits per byte come from
+    half of the sample under a model of the other half; a language with no text in one of
+    them has the highest limit of the others.
     """
     rows = labelled.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
-    sample = materialize(training_sample(rows, per_language), "language-sample")
+    sample = materialize(training_sample(rows, per_language).withColumn("half", is_held_out(2)), "language-sample")
 
-    def count(table: bytes | None):
+    def count(table: bytes | None, sample: DataFrame = sample) -> DataFrame:
         def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 names = np.array(batch.column(1).to_pylist(), dtype=object)
@@ -146,17 +177,32 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
         found = sample.select("text", "lang").mapInArrow(counted, "lang string, code long, n long")
         return found.groupBy("lang", "code").agg(F.sum("n").alias("n"))
 
-    frequent = (count(None).groupBy("code").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "code").limit(SYMBOLS).toPandas())
-    table = symbol_table(frequent["code"].tolist())
-    counts = count(table).toPandas()
-    languages = sorted(counts["lang"].unique())
-    bits = np.zeros((SYMBOLS ** (CONTEXT + 1), len(languages)), dtype=np.float32)
-    for k, name in enumerate(languages):
-        own = counts[counts["lang"] == name]
-        dense = np.bincount(own["code"], weights=own["n"], minlength=len(bits))
-        bits[:, k] = code_lengths(dense)
-    return LanguageModel(languages, table, bits)
+    beyond_ascii = count(None).groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").toPandas()
+    table = symbol_table(beyond_ascii["code"].tolist())
+    byte_bits = shared_byte_bits(table, dict(zip(beyond_ascii["code"], beyond_ascii["n"], strict=True)))
+
+    def learn(counts: pd.DataFrame) -> LanguageModel:
+        languages = sorted(counts["lang"].unique())
+        bits = np.zeros((SYMBOLS ** (CONTEXT + 1), len(languages)), dtype=np.float32)
+        for k, name in enumerate(languages):
+            own = counts[counts["lang"] == name]
+            dense = np.bincount(own["code"], weights=own["n"], minlength=len(bits))
+            bits[:, k] = code_lengths(dense)
+        return LanguageModel(languages, table, bits, byte_bits)
+
+    limits = usual_limits(sample.filter("half"), learn(count(table, sample.filter("not half")).toPandas()))
+    model = learn(count(table).toPandas())
+    model.limits = {name: limits.get(name, max(limits.values(), default=np.inf)) for name in model.languages}
+    return model
+
+
+def usual_limits(texts: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """The most bits per byte to accept in each language, from texts that the model has not learned from."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    measured = text_udf({"lang": "string", "share": "double", "bits": "double"}, lambda: lambda texts: shared.value.measure(texts))
+    found = (texts.select(measured("text").alias("found")).select("found.*").filter(F.col("lang") != UNKNOWN)
+             .groupBy("lang").agg(F.percentile("bits", F.lit(USUAL_SHARE)).alias("bits")).collect())
+    return {row["lang"]: LENIENCE * row["bits"] for row in found}
 
 
 def predict_column(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
@@ -176,10 +222,13 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(documents: DataFrame, model: LanguageModel, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The documents, with all their columns, whose language the model is sure enough about."""
+    """The documents, with all their columns, that are in a language the model knows; all if it knows none."""
+    if not model.languages:
+        return documents
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    recognised = text_udf({"known": "boolean"}, lambda: lambda texts: [(known,) for known in shared.value.recognise(texts, least_score)])
     found = unused_name(documents, "found")
-    return (documents.withColumn(found, predict_column(documents.sparkSession, F.col("text"), model))
-            .filter((F.col(found)["lang_pred"] != UNKNOWN) & (F.col(found)["score"] >= least_score)).drop(found))
+    return documents.withColumn(found, recognised(F.col("text"))).filter(F.col(found)["known"]).drop(found)
 
 
 def is_held_out(folds: int) -> Column:

@@ -12,6 +12,7 @@ import re
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from engagelake.llm import (byte_bpe, fingerprints, language_id, language_model, licenses, near_duplicates, packing,
                             quality_rules, token_counts, web_archive, word_bpe)
@@ -136,6 +137,18 @@ def test_languages_are_told_apart(spark, nothing):
     assert language_id.fit(nothing).predict(["text"]) == [("und", 0.0)]
 
 
+def test_texts_in_no_known_language_are_dropped(spark):
+    """The texts are made up for the test: random letters of three scripts stand for languages that no label teaches."""
+    source = random.Random(4)
+    rows = [(k, sentence(k, 80), "aa" if k < 80 else None, "x") for k in range(100)]
+    for k, letters in enumerate(["abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω"]):
+        rows += [(1000 * (k + 1) + i, " ".join("".join(source.choices(letters, k=6)) for _ in range(60)), None, "x") for i in range(5)]
+    mixed = spark.createDataFrame(rows, DOCUMENTS)
+    assert set(by_id(language_id.keep_known_languages(mixed, language_id.fit(mixed)))) == set(range(100))
+    unlabelled = mixed.withColumn("lang", F.lit(None).cast("string"))
+    assert language_id.keep_known_languages(unlabelled, language_id.fit(unlabelled)).count() == len(rows)
+
+
 def test_code_lengths_are_probabilities_where_all_is_seen():
     counts = np.ones(language_id.SYMBOLS ** 4)
     bits = language_id.code_lengths(counts).reshape(-1, language_id.SYMBOLS)
