@@ -13,6 +13,9 @@ from engagelake.llm import language_id, near_duplicates, packing, quality_rules
 from engagelake.sources.tables import read_table
 from engagelake.sources.workspace import materialize
 
+# Documents that share this much of their word runs are copies of each other for training.
+LEAST_PERCENT = 80
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
@@ -26,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    return near_duplicates.keep_one_of_each(docs, LEAST_PERCENT)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Near-duplicate groups by a forest of sorted signatures.
 
-A document's set holds its distinct runs of five words. MinHash gives each set twenty
-signatures of eight values; each signature is the path of the document in one tree. Sorting a
+A document's set holds its distinct runs of five words. MinHash gives each set some twenty
+signatures of several values; each signature is the path of the document in one tree. Sorting a
 tree by path puts documents with long common prefixes side by side. Documents that share the
-first four values lie in one region. Each looks there at its nearest neighbours, which in a
+first few values lie in one region; how many values and trees that takes follows from the
+likeness to find. Each looks there at its nearest neighbours, which in a
 crowded region are those with longer common prefixes, and 128-bit sketches of the sets pick
 the most similar. Such candidates are confirmed on their full sets, and links are followed to
 connected groups. In a region with more documents than candidates, a second search then
@@ -16,6 +17,7 @@ neither compared nor expanded into pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -31,60 +33,86 @@ from engagelake.sources.workspace import materialize
 
 SHINGLE = 5
 LEAST_PERCENT = 85
-TREES = 20
-DEPTH = 8
-REGION_DEPTH = 4
+# Values of a signature after those of its region.
+PATH_DEPTH = 4
+MOST_REGION_DEPTH = 8
+# Chances that two sets just alike enough share no region, and that their sketches differ in more places than allowed.
+NO_COMMON_REGION = 4e-7
+UNLIKE_SKETCHES = 2.7e-5
 # Neighbours looked at in each tree, and how many of them, those with the most similar sketches, become candidates.
 WINDOW = 96
 PARTNERS = 4
-# Sketches hold four bits of each of 128 values. For sets that share 85% of their union, the first bits differ in 9.6
-# values on average, with a deviation of 3; any of the four bits differs in 18 values, with a deviation of 4.
+# Sketches hold four bits of each of 128 values.
 SKETCH_BITS = 4
-MOST_DIFFERING = 24
-MOST_DIFFERING_VALUES = 35
+SKETCH_VALUES = 128
 # Parts in which the second search takes a region, so that a crowded one is shared among tasks.
 REGION_PARTS = 16
-# One odd factor per hash function; the shingles are hashes already.
-FACTORS = np.random.default_rng(11).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SET_BLOCK = 4096
 BROADCAST_ROWS = 1_000_000
 FEATURES = ["n_shingles", "set_key", "regions", "paths", "sketch"]
 
 
+def most_differing(share: float) -> int:
+    """How many of a sketch's values differ at most, bar a small chance, if each does with probability ``share``."""
+    chances = [math.comb(SKETCH_VALUES, k) * share ** k * (1 - share) ** (SKETCH_VALUES - k) for k in range(SKETCH_VALUES + 1)]
+    return next(k for k in range(SKETCH_VALUES + 1) if sum(chances[k + 1:]) <= UNLIKE_SKETCHES)
+
+
+class Search:
+    """Sizes of the forest and limits on the sketches with which sets sharing ``least_percent`` of their union are found.
+
+    A region is as deep as such sets still share it in half of the trees. For 85% that makes
+    20 trees with regions of four values, for 80% 21 trees with regions of three.
+    """
+
+    def __init__(self, least_percent: int):
+        likeness = least_percent / 100
+        self.region_depth = max(depth for depth in range(1, MOST_REGION_DEPTH + 1) if depth == 1 or likeness ** depth >= 0.5)
+        together = min(likeness ** self.region_depth, 1 - 1e-9)
+        self.trees = math.ceil(math.log(NO_COMMON_REGION) / math.log1p(-together))
+        self.depth = self.region_depth + PATH_DEPTH
+        # Unequal values still agree in half of their first bits, and in one of sixteen cases in all four.
+        self.most_differing = most_differing((1 - likeness) / 2)
+        self.most_differing_values = most_differing((1 - likeness) * (1 - 0.5 ** SKETCH_BITS))
+        # One odd factor per hash function; the shingles are hashes already.
+        functions = max(self.trees * self.depth, SKETCH_VALUES)
+        self.factors = np.random.default_rng(11).integers(1, 1 << 63, functions, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted hashes of the distinct runs of five words; fewer words are one run, none give an empty set."""
     return np.unique(window_hashes(word_hashes(lower_ascii(text)), SHINGLE))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """For each of the signatures' hash functions, its least value over the set."""
-    least = [np.multiply.outer(shingles[at:at + SET_BLOCK], FACTORS).min(axis=0) for at in range(0, len(shingles), SET_BLOCK)]
+    least = [np.multiply.outer(shingles[at:at + SET_BLOCK], factors).min(axis=0) for at in range(0, len(shingles), SET_BLOCK)]
     return np.min(least, axis=0)
 
 
-def _features(texts: list[str | None]) -> Iterator[tuple]:
-    trees = np.arange(TREES, dtype=np.uint64)
+def _features(texts: list[str | None], search: Search) -> Iterator[tuple]:
+    trees = np.arange(search.trees, dtype=np.uint64)
     for text in texts:
         shingles = shingle_set(text)
         if not len(shingles):
             yield 0, None, None, None, None
             continue
-        values = signature(shingles)
-        bits = values[:128] >> np.arange(20, 20 + SKETCH_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
+        values = signature(shingles, search.factors)
+        bits = values[:SKETCH_VALUES] >> np.arange(20, 20 + SKETCH_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
         sketch = np.packbits(bits.astype(bool)).view(np.int64)
-        values = values.reshape(TREES, DEPTH)
+        values = values[:search.trees * search.depth].reshape(search.trees, search.depth)
         region = trees.copy()
-        for value in values[:, :REGION_DEPTH].T:
+        for value in values[:, :search.region_depth].T:
             region = (region ^ value) * np.uint64(0x9E3779B97F4A7C15)
             region ^= region >> np.uint64(29)
-        path = np.zeros(TREES, dtype=np.uint64)
-        for value in values[:, REGION_DEPTH:].T:
+        path = np.zeros(search.trees, dtype=np.uint64)
+        for value in values[:, search.region_depth:].T:
             path = path << np.uint64(16) | (value & np.uint64(0xFFFF))
         key = np.array([np.bitwise_xor.reduce(shingles), shingles.sum(dtype=np.uint64)], dtype=np.uint64)
         yield len(shingles), key.tobytes(), region.view(np.int64), path.view(np.int64), sketch
 
 
-def set_features(documents: DataFrame) -> DataFrame:
+def set_features(documents: DataFrame, search: Search) -> DataFrame:
     """``doc_id``, the size and a 128-bit key of each row's set, and its region and path in each tree."""
     kinds = [pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 3]
     id_kind = documents.schema["doc_id"].dataType.simpleString()
@@ -93,7 +121,7 @@ def set_features(documents: DataFrame) -> DataFrame:
         for batch in batches:
             at = 0
             for texts in chunks(batch.column(1)):
-                columns = zip(*_features(texts), strict=True)
+                columns = zip(*_features(texts, search), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)),
                      *(pa.array(values, type=kind) for values, kind in zip(columns, kinds, strict=True))],
@@ -105,13 +133,15 @@ def set_features(documents: DataFrame) -> DataFrame:
                "sketch array<long>")
 
 
-def neighbour_pairs(classes: DataFrame) -> DataFrame:
+def neighbour_pairs(classes: DataFrame, search: Search) -> DataFrame:
     """Distinct pairs ``a < b`` of class members that are near each other in some tree and have similar sketches."""
     ordered = (classes.select("member", "sketch", F.explode(F.arrays_zip("regions", "paths")).alias("tree"))
                .select(F.col("tree.regions").alias("region"), F.col("tree.paths").alias("path"), "member",
                        F.col("sketch")[0].alias("left"), F.col("sketch")[1].alias("right"))
                .repartitionByRange("region", "path", "member").sortWithinPartitions("region", "path", "member"))
 
+    most = search.most_differing
+
     def paired(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((4, 0), dtype=np.int64)
         for batch in batches:
@@ -125,7 +155,7 @@ def neighbour_pairs(classes: DataFrame) -> DataFrame:
                             for half in (left, right))
             differing[(before < 0) | (region[before] != region[here, None])] = 128
             best = np.argpartition(differing, PARTNERS, axis=1)[:, :PARTNERS]
-            row, column = np.nonzero(np.take_along_axis(differing, best, axis=1) <= MOST_DIFFERING)
+            row, column = np.nonzero(np.take_along_axis(differing, best, axis=1) <= most)
             pair = np.sort(np.stack([member[here[row]], member[before[row, best[row, column]]]]), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], names=["a", "b"])
             held = held[:, -WINDOW:]
@@ -149,11 +179,12 @@ def remaining_pairs(classes: DataFrame, roots: DataFrame, least_percent: int) ->
     one = inside.filter(F.col("group") != F.col("largest")).withColumn("part", parts).alias("one")
     other = inside.withColumn("part", F.pmod(F.xxhash64("member"), F.lit(REGION_PARTS)).cast("int")).alias("other")
     unequal = [F.col("one.sketch")[k].bitwiseXOR(F.col("other.sketch")[k]) for k in range(2 * SKETCH_BITS)]
+    most = Search(least_percent).most_differing_values
     differing = sum(F.bit_count(reduce(Column.bitwiseOR, unequal[half::2])) for half in (0, 1))
     sizes = F.col("one.n_shingles"), F.col("other.n_shingles")
     near = ((F.col("one.region") == F.col("other.region")) & (F.col("one.part") == F.col("other.part"))
             & (F.col("one.group") != F.col("other.group"))
-            & (100 * F.least(*sizes) >= least_percent * F.greatest(*sizes)) & (differing <= MOST_DIFFERING_VALUES))
+            & (100 * F.least(*sizes) >= least_percent * F.greatest(*sizes)) & (differing <= most))
     ends = F.col("one.member"), F.col("other.member")
     return one.join(other, near).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
@@ -206,12 +237,13 @@ def duplicate_groups(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
     ``component_id`` is the smallest id that links reach. A row without words is linked with
     nothing. Rows that repeat an id are in one group if their texts are. Other columns are ignored.
     """
-    features = materialize(set_features(documents), "set-features")
+    search = Search(least_percent)
+    features = materialize(set_features(documents, search), "set-features")
     classes = materialize(
         features.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key")
         .agg(F.min("doc_id").cast("long").alias("member"), F.count("*").alias("n"), F.first("n_shingles").alias("n_shingles"),
              F.first("regions").alias("regions"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch")), "set-classes")
-    pairs = materialize(neighbour_pairs(classes), "neighbours")
+    pairs = materialize(neighbour_pairs(classes, search), "neighbours")
     links = materialize(confirmed_links(pairs, documents, least_percent), "links")
     roots = connected_components(links)
     missed = materialize(remaining_pairs(classes, roots, least_percent).join(pairs, ["a", "b"], "left_anti"), "remaining")

@@ -14,6 +14,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from engagelake.llm import (byte_bpe, fingerprints, language_id, language_model, licenses, near_duplicates, packing,
                             quality_rules, token_counts, web_archive, word_bpe)
 
@@ -187,7 +188,7 @@ def test_fingerprints_estimate_likeness(documents, texts, nothing):
     assert fingerprints.compared_fingerprints(nothing).count() == 0
 
 
-def groups_by_all_pairs(texts):
+def groups_by_all_pairs(texts, least_percent=85):
     """The smallest id that links reach, from comparing each text's set with every other."""
     root, sets = {i: i for i in texts}, {i: shingles(text) for i, text in texts.items()}
 
@@ -196,7 +197,7 @@ def groups_by_all_pairs(texts):
 
     for a, one in sets.items():
         for b, other in sets.items():
-            if a < b and one and 100 * len(one & other) >= 85 * len(one | other):
+            if a < b and one and 100 * len(one & other) >= least_percent * len(one | other):
                 first, second = sorted((find(a), find(b)))
                 root[second] = first
     return {i: find(i) for i in texts}
@@ -234,6 +235,20 @@ def test_crowded_region_loses_no_link(spark):
     assert {i: row.component_id for i, row in found.items()} == groups_by_all_pairs(texts)
 
 
+def test_pipeline_keeps_one_of_copies_that_share_four_fifths(spark):
+    """Copies with two changed words share 81% of their union, those with one and ten more at the end 82%."""
+    texts = {}
+    for i in range(150):
+        words = [f"t{i}w{k}" for k in range(100)]
+        texts[2 * i] = " ".join(words)
+        for k in (20, 60)[:1 + i % 2]:
+            words[k] = "x"
+        texts[2 * i + 1] = " ".join(words if i % 2 else [*words, *"abcdefghij"])
+    frame = spark.createDataFrame([(i, text, None, "x") for i, text in texts.items()], DOCUMENTS)
+    kept = {row.doc_id for row in corpus_pipeline.keep_one_of_each(spark, frame, "").collect()}
+    assert kept == set(groups_by_all_pairs(texts, 80).values()) != set(groups_by_all_pairs(texts).values())
+
+
 def test_archives_keep_one_payload(spark, scratch):
     page = "<html>" + "é\r\n\r\n" * 60
     rows = [(5, "http://a/\r\nX: y", page), (3, "http://b", page), (9, None, page), (1, "u", "short"), (2, "u", "short"), (4, "u", None)]
