@@ -151,9 +151,11 @@ def neighbour_pairs(classes: DataFrame, search: Search) -> DataFrame:
             here = np.arange(max(carried, 1), len(region))
             here = here[region[here] == region[here - 1]]
             before = here[:, None] - np.arange(1, WINDOW + 1)
+            outside = before < 0
+            before = np.maximum(before, 0)
             differing = sum(np.bitwise_count((half[here, None] ^ half[before]).view(np.uint64)).astype(np.int64)
                             for half in (left, right))
-            differing[(before < 0) | (region[before] != region[here, None])] = 128
+            differing[outside | (region[before] != region[here, None])] = 128
             best = np.argpartition(differing, PARTNERS, axis=1)[:, :PARTNERS]
             row, column = np.nonzero(np.take_along_axis(differing, best, axis=1) <= most)
             pair = np.sort(np.stack([member[here[row]], member[before[row, best[row, column]]]]), axis=0)
@@ -259,10 +261,19 @@ def duplicate_groups(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
 
 
 def keep_one_of_each(documents: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their group."""
-    groups = duplicate_groups(documents, least_percent)
-    dropped = materialize(groups.filter("component_id != doc_id").select("doc_id").distinct(), "dropped")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each group, with all its columns: the one with the smallest id, rows without an id coming last.
+
+    Rows are grouped by a stored key of their own, since ids can be missing or repeat, with
+    equal texts or different ones.
+    """
+    row = unused_name(documents, "row")
+    rows = materialize(documents.withColumn(row, F.monotonically_increasing_id()), "keyed-rows")
+    groups = duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text"), least_percent)
+    members = materialize(groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row]
+    kept = members.groupBy("component_id").agg(first.alias(row)).select(row)
+    dropped = materialize(members.select(row).join(kept, row, "left_anti"), "dropped")
+    return rows.join(dropped, row, "left_anti").select(*documents.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

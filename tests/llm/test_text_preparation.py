@@ -249,6 +249,16 @@ def test_pipeline_keeps_one_of_copies_that_share_four_fifths(spark):
     assert kept == set(groups_by_all_pairs(texts, 80).values()) != set(groups_by_all_pairs(texts).values())
 
 
+def test_one_row_of_each_group_stays_if_ids_repeat_or_are_missing(spark):
+    """The marks in the last column tell the rows apart."""
+    one, two, three = (" ".join(f"{name}{k}" for k in range(100)) for name in "abc")
+    rows = [(7, one, None, "kept or copy"), (7, one, None, "kept or copy"), (None, one, None, "dropped"), (8, one + " end", None, "dropped"),
+            (8, two, None, "other text"), (None, three, None, "no id"), (None, three, None, "no id")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, DOCUMENTS))
+    assert kept.columns == ["doc_id", "text", "lang", "measured"]
+    assert sorted(row.measured for row in kept.collect()) == ["kept or copy", "no id", "other text"]
+
+
 def test_archives_keep_one_payload(spark, scratch):
     page = "<html>" + "é\r\n\r\n" * 60
     rows = [(5, "http://a/\r\nX: y", page), (3, "http://b", page), (9, None, page), (1, "u", "short"), (2, "u", "short"), (4, "u", None)]
