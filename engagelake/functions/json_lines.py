@@ -18,16 +18,21 @@ from engagelake.functions import as_column
 _SINGLE_VALUE = 2
 # Braces first and last, white space allowed around them.
 _OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*\z"
+# Spark's JSON reader takes single quotes for double ones, unless told otherwise. Reading all
+# values also finds raw control characters within them.
+STRICT = {"allowSingleQuotes": "false"}
 
 
 def is_json_object(line: Column | str) -> Column:
     """True when the line, ignoring surrounding white space, is one complete JSON object.
 
-    As Spark's JSON reader does, this accepts single quotes and repeated keys.
+    Single quotes and raw control characters in strings are not JSON; repeated keys are.
     """
     c = as_column(line)
     elements = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]")))
-    return F.coalesce(c.rlike(_OBJECT_SHAPE) & F.json_object_keys(c).isNotNull() & (elements == _SINGLE_VALUE), F.lit(False))
+    values = F.from_json(c, "map<string,string>", STRICT)
+    return F.coalesce(c.rlike(_OBJECT_SHAPE) & F.json_object_keys(c).isNotNull() & (elements == _SINGLE_VALUE) & values.isNotNull(),
+                      F.lit(False))
 
 
 def decode_json_object(line: Column | str, schema: StructType) -> Column:
@@ -41,3 +46,29 @@ def decode_json_object(line: Column | str, schema: StructType) -> Column:
     """
     c = as_column(line)
     return F.when(is_json_object(c), F.from_json(c, schema))
+
+
+def json_value_types(line: Column | str) -> Column:
+    """The distinct (``key``, ``json_type``) pairs at the top of a line that is one JSON object; NULL for any other line.
+
+    Types are string, number, boolean, object, array and null. A key that occurs twice counts
+    with each of its types. If an object deeper in the line repeats a key, values are told
+    apart by their first character.
+    """
+    c = as_column(line)
+    typed = F.transform(F.map_entries(F.from_json(c, "map<string,variant>", STRICT)), lambda entry: F.struct(
+        entry["key"].alias("key"), _json_type(F.schema_of_variant(entry["value"])).alias("json_type")))
+    plain = F.transform(F.map_entries(F.from_json(c, "map<string,string>", STRICT)), lambda entry: F.struct(
+        entry["key"].alias("key"), _type_of_text(entry["value"]).alias("json_type")))
+    return F.when(is_json_object(c), F.array_distinct(F.coalesce(typed, plain)))
+
+
+def _json_type(variant_type: Column) -> Column:
+    kind = F.regexp_extract(variant_type, "^[A-Z]+", 0)
+    return (F.when(variant_type.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+            .when(kind == "OBJECT", "object").when(kind == "ARRAY", "array").otherwise("number"))
+
+
+def _type_of_text(value: Column) -> Column:
+    return (F.when(value.isNull(), "null").when(value.startswith("{"), "object").when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean").when(value.rlike(r"^-?[0-9][0-9.eE+-]*$"), "number").otherwise("string"))

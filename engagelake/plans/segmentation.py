@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from engagelake.operators import profile as P
 from engagelake.operators import tiers as TR
+from engagelake.operators.tier_choices import tier_choices
 from engagelake.operators import visitors as V
 from engagelake.plans.page_view_reports import NAMED_CATEGORIES
 from engagelake.functions.timestamps import parse_timestamp, utc_date
@@ -286,3 +287,8 @@ SELECT e.t AS from_tier, w.t AS to_tier, count(*) AS visitors
 FROM ({_period_tiers_sql("d <= DATE '2026-09-15'")}) e FULL OUTER JOIN ({_period_tiers_sql("TRUE")}) w ON e.k = w.k
 GROUP BY 1, 2
 """
+
+
+def usage_tier_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best possible split of kept visitors into two to eight tiers, to choose how many to work with."""
+    return tier_choices(kept_visitors(spark, data_dir), TOTAL)

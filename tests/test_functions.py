@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from engagelake.functions.json_lines import decode_json_object, is_json_object
+from engagelake.functions.json_lines import decode_json_object, is_json_object, json_value_types
 from engagelake.functions.keys import client_of, id_reference_status, student_id_of, whole_number
 from engagelake.functions.names import normalize_column_names, normalized_names
 from engagelake.functions.timestamps import parse_timestamp, utc_date, utc_hour, utc_month_start
@@ -170,3 +170,18 @@ def test_whole_number_matches_python(spark, values):
     expected = [int(v.strip(" ")) if v is not None and re.fullmatch(r"[0-9]+", v.strip(" ")) else None
                 for v in values]
     assert got == expected
+
+
+def test_single_quotes_and_control_characters_are_not_json(spark):
+    # Lines made up for the test.
+    lines = ["{'a':1}", '{"a":"x\ty"}', '{"a":{"b":"x\ny"}}', '{"a":"it\'s"}', '{"a":"x\\ty"}', '{"a":1}\t']
+    assert [r[0] for r in one_column(spark, lines).select(is_json_object("c")).collect()] == [False, False, False, True, True, True]
+
+
+def test_json_value_types(spark):
+    # Lines made up for the test: every type, a key named twice, a quoted number, an escaped key, a repeated key further down.
+    lines = ['{"s":"1","n":1.5,"b":true,"o":{"x":1},"l":[],"z":null,"\\u0041":1e400}', '{"a":1,"a":"1","a":2}', '{"a":{"x":1,"x":2},"b":"x","c":null,"d":-1}',
+             "[1]", "{}", "{'a':1}", None]
+    got = [r[0] and sorted(map(tuple, r[0])) for r in one_column(spark, lines).select(json_value_types("c")).collect()]
+    assert got == [[("A", "number"), ("b", "boolean"), ("l", "array"), ("n", "number"), ("o", "object"), ("s", "string"), ("z", "null")],
+                   [("a", "number"), ("a", "string")], [("a", "object"), ("b", "string"), ("c", "null"), ("d", "number")], None, [], None, None]
