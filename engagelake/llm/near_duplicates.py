@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagelake.llm.components import connected_components
-from engagelake.llm.texts import chunks, lower_ascii, unused_name, window_hashes, word_hashes
+from engagelake.llm.texts import chunks, lower_ascii, struct_array, unused_name, window_hashes, word_hashes
 from engagelake.sources.tables import read_table
 from engagelake.sources.workspace import materialize
 
@@ -45,9 +45,11 @@ PARTNERS = 4
 # Sketches hold four bits of each of 128 values.
 SKETCH_BITS = 4
 SKETCH_VALUES = 128
-# Parts in which the second search takes a region, so that a crowded one is shared among tasks.
-REGION_PARTS = 16
+# Members in each of the parts in which the second search takes a region, so that a crowded one is shared among tasks.
+PART_MEMBERS = 1024
 SET_BLOCK = 4096
+# Shingles that a task keeps while it confirms pairs, eight bytes each.
+HELD_SHINGLES = 2_000_000
 BROADCAST_ROWS = 1_000_000
 FEATURES = ["n_shingles", "set_key", "regions", "paths", "sketch"]
 
@@ -175,11 +177,12 @@ def remaining_pairs(classes: DataFrame, roots: DataFrame, least_percent: int) ->
                .select("member", F.coalesce("root", "member").alias("group"), "n_shingles", "sketch", F.explode("regions").alias("region")))
     crowded = (members.groupBy("region", "group").agg(F.count("*").alias("n"))
                .groupBy("region").agg(F.sum("n").alias("n"), F.count("*").alias("groups"), F.max_by("group", F.struct("n", "group")).alias("largest"))
-               .filter((F.col("n") > PARTNERS + 1) & (F.col("groups") > 1)).select("region", "largest"))
+               .filter((F.col("n") > PARTNERS + 1) & (F.col("groups") > 1))
+               .select("region", "largest", F.ceil(F.col("n") / PART_MEMBERS).cast("int").alias("parts")))
     inside = materialize(members.join(crowded, "region"), "crowded-regions")
-    parts = F.explode(F.sequence(F.lit(0), F.lit(REGION_PARTS - 1)))
-    one = inside.filter(F.col("group") != F.col("largest")).withColumn("part", parts).alias("one")
-    other = inside.withColumn("part", F.pmod(F.xxhash64("member"), F.lit(REGION_PARTS)).cast("int")).alias("other")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    one = inside.filter(F.col("group") != F.col("largest")).withColumn("part", every).alias("one")
+    other = inside.withColumn("part", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int")).alias("other")
     unequal = [F.col("one.sketch")[k].bitwiseXOR(F.col("other.sketch")[k]) for k in range(2 * SKETCH_BITS)]
     most = Search(least_percent).most_differing_values
     differing = sum(F.bit_count(reduce(Column.bitwiseOR, unequal[half::2])) for half in (0, 1))
@@ -191,30 +194,40 @@ def remaining_pairs(classes: DataFrame, roots: DataFrame, least_percent: int) ->
     return one.join(other, near).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
-def common_sizes(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-    """How many elements a sorted set shares with each of the other sets, none of them empty."""
-    joined = np.concatenate(others)
-    found = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
-    starts = np.cumsum([0, *map(len, others[:-1])])
-    return np.add.reduceat(found.astype(np.int64), starts)
+def common_size(own: np.ndarray, other: np.ndarray) -> int:
+    """How many elements two sorted sets share, neither of them empty."""
+    few, many = sorted((own, other), key=len)
+    return int(np.count_nonzero(many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few))
+
+
+class RecentSets(dict):
+    """The sets of the texts asked for last, up to HELD_SHINGLES elements in all."""
+
+    def __init__(self):
+        super().__init__()
+        self.held = 0
+
+    def __missing__(self, text: str) -> np.ndarray:
+        found = shingle_set(text)
+        if self.held + len(found) > HELD_SHINGLES:
+            self.clear()
+            self.held = 0
+        self.held += len(found)
+        self[text] = found
+        return found
 
 
 def common_shingles(first: Column, second: Column) -> Column:
     """Sizes of the intersection and the union of two texts' sets, for texts with words."""
     def column(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        sets = RecentSets()
         for batch in batches:
-            # Each distinct text is hashed once a batch; rows are taken by the side with fewer texts.
-            few, many = sorted((texts.dictionary_encode() for texts in batch), key=lambda texts: len(texts.dictionary))
-            own, others = ([shingle_set(text.as_py()) for text in texts.dictionary] for texts in (few, many))
-            code, other = few.indices.to_numpy(), many.indices.to_numpy()
-            common = np.zeros(len(code), dtype=np.int64)
-            rows = np.argsort(code, kind="stable")
-            for same in np.split(rows, np.flatnonzero(np.diff(code[rows])) + 1):
-                if len(same):
-                    common[same] = common_sizes(own[code[same[0]]], [others[k] for k in other[same]])
-            sizes = [np.array([len(found) for found in sets], dtype=np.int64) for sets in (own, others)]
-            joint = sizes[0][code] + sizes[1][other] - common
-            yield pa.StructArray.from_arrays([pa.array(common), pa.array(joint)], names=["common", "joint"])
+            rows = []
+            for texts in zip(*batch):
+                own, other = (sets[text.as_py()] for text in texts)
+                common = common_size(own, other)
+                rows.append((common, len(own) + len(other) - common))
+            yield struct_array({"common": "long", "joint": "long"}, rows)
 
     return F.arrow_udf(column, "struct<common:long,joint:long>").asNondeterministic()(first, second)
 
