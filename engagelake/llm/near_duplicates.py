@@ -48,10 +48,12 @@ SKETCH_VALUES = 128
 # Members in each of the parts in which the second search takes a region, so that a crowded one is shared among tasks.
 PART_MEMBERS = 1024
 SET_BLOCK = 4096
+# Bits of a set's parity, 64 to a long.
+PARITY_BITS = 2048
 # Shingles that a task keeps while it confirms pairs, eight bytes each.
 HELD_SHINGLES = 2_000_000
 BROADCAST_ROWS = 1_000_000
-FEATURES = ["n_shingles", "set_key", "regions", "paths", "sketch"]
+FEATURES = ["n_shingles", "set_key", "regions", "paths", "sketch", "parity"]
 
 
 def most_differing(share: float) -> int:
@@ -92,12 +94,22 @@ def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return np.min(least, axis=0)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of some thousand places, whether an odd number of the set's elements falls there.
+
+    An element that only one of two sets has changes one place, so the sets differ in at least
+    as many elements as their parities in places.
+    """
+    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _features(texts: list[str | None], search: Search) -> Iterator[tuple]:
     trees = np.arange(search.trees, dtype=np.uint64)
     for text in texts:
         shingles = shingle_set(text)
         if not len(shingles):
-            yield 0, None, None, None, None
+            yield 0, None, None, None, None, None
             continue
         values = signature(shingles, search.factors)
         bits = values[:SKETCH_VALUES] >> np.arange(20, 20 + SKETCH_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
@@ -111,12 +123,12 @@ def _features(texts: list[str | None], search: Search) -> Iterator[tuple]:
         for value in values[:, search.region_depth:].T:
             path = path << np.uint64(16) | (value & np.uint64(0xFFFF))
         key = np.array([np.bitwise_xor.reduce(shingles), shingles.sum(dtype=np.uint64)], dtype=np.uint64)
-        yield len(shingles), key.tobytes(), region.view(np.int64), path.view(np.int64), sketch
+        yield len(shingles), key.tobytes(), region.view(np.int64), path.view(np.int64), sketch, parity(shingles)
 
 
 def set_features(documents: DataFrame, search: Search) -> DataFrame:
     """``doc_id``, the size and a 128-bit key of each row's set, and its region and path in each tree."""
-    kinds = [pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 3]
+    kinds = [pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 4]
     id_kind = documents.schema["doc_id"].dataType.simpleString()
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +144,7 @@ def set_features(documents: DataFrame, search: Search) -> DataFrame:
 
     return documents.select("doc_id", "text").mapInArrow(
         found, f"doc_id {id_kind}, n_shingles long, set_key binary, regions array<long>, paths array<long>, "
-               "sketch array<long>")
+               "sketch array<long>, parity array<long>")
 
 
 def neighbour_pairs(classes: DataFrame, search: Search) -> DataFrame:
@@ -168,7 +180,7 @@ def neighbour_pairs(classes: DataFrame, search: Search) -> DataFrame:
 
 
 def remaining_pairs(classes: DataFrame, roots: DataFrame, least_percent: int) -> DataFrame:
-    """Distinct pairs ``a < b`` from different groups that share a crowded region and have similar sketches and sizes.
+    """Distinct pairs ``a < b`` from different groups that share a crowded region and may be alike by sketch, size and parity.
 
     ``roots`` holds the groups found so far. Members of one group need no further links, so
     only those outside a region's largest group search it.
@@ -179,7 +191,7 @@ def remaining_pairs(classes: DataFrame, roots: DataFrame, least_percent: int) ->
                .groupBy("region").agg(F.sum("n").alias("n"), F.count("*").alias("groups"), F.max_by("group", F.struct("n", "group")).alias("largest"))
                .filter((F.col("n") > PARTNERS + 1) & (F.col("groups") > 1))
                .select("region", "largest", F.ceil(F.col("n") / PART_MEMBERS).cast("int").alias("parts")))
-    inside = materialize(members.join(crowded, "region"), "crowded-regions")
+    inside = materialize(members.join(crowded, "region").join(classes.select("member", "parity"), "member"), "crowded-regions")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     one = inside.filter(F.col("group") != F.col("largest")).withColumn("part", every).alias("one")
     other = inside.withColumn("part", F.pmod(F.xxhash64("member"), F.col("parts")).cast("int")).alias("other")
@@ -187,9 +199,12 @@ def remaining_pairs(classes: DataFrame, roots: DataFrame, least_percent: int) ->
     most = Search(least_percent).most_differing_values
     differing = sum(F.bit_count(reduce(Column.bitwiseOR, unequal[half::2])) for half in (0, 1))
     sizes = F.col("one.n_shingles"), F.col("other.n_shingles")
+    # Sets of sizes m and n that differ in d elements share (m + n - d) / (m + n + d) of their union.
+    different = sum(F.bit_count(F.col("one.parity")[k].bitwiseXOR(F.col("other.parity")[k])) for k in range(PARITY_BITS // 64))
     near = ((F.col("one.region") == F.col("other.region")) & (F.col("one.part") == F.col("other.part"))
             & (F.col("one.group") != F.col("other.group"))
-            & (100 * F.least(*sizes) >= least_percent * F.greatest(*sizes)) & (differing <= most))
+            & (100 * F.least(*sizes) >= least_percent * F.greatest(*sizes)) & (differing <= most)
+            & ((100 + least_percent) * different <= (100 - least_percent) * sum(sizes)))
     ends = F.col("one.member"), F.col("other.member")
     return one.join(other, near).select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
@@ -257,7 +272,7 @@ def duplicate_groups(documents: DataFrame, least_percent: int = LEAST_PERCENT) -
     classes = materialize(
         features.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key")
         .agg(F.min("doc_id").cast("long").alias("member"), F.count("*").alias("n"), F.first("n_shingles").alias("n_shingles"),
-             F.first("regions").alias("regions"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch")), "set-classes")
+             F.first("regions").alias("regions"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity")), "set-classes")
     pairs = materialize(neighbour_pairs(classes, search), "neighbours")
     links = materialize(confirmed_links(pairs, documents, least_percent), "links")
     roots = connected_components(links)
