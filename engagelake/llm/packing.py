@@ -63,6 +63,8 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None,
                 columns = [pa.array(values, type=kind)
                            for values, kind in zip(zip(*rows, strict=True), PIECE.values(), strict=True)]
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(owners)), *columns], names=["doc_id", *PIECE])
+        # The next task of this process may belong to another stage, which needs the memory.
+        encoder(definition.value).words.clear()
 
     pieces = documents.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {id_type.simpleString()}, start long, length long, ids binary, doc_tokens long")
