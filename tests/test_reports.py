@@ -4,10 +4,10 @@ import importlib
 
 import pytest
 
-from engagelake.plans import delivery_reports, engagement_reports, feeds, loads, page_view_reports, register_reports, segmentation, student_reports
+from engagelake.plans import delivery_reports, engagement_reports, feeds, history_reports, loads, page_view_reports, register_reports, segmentation, student_reports
 from duckdb_compare import assert_same, duck_connection, normalized_rows, spark_rows
 
-MODULES = (page_view_reports, segmentation, register_reports, engagement_reports, loads, feeds, delivery_reports, student_reports)
+MODULES = (page_view_reports, segmentation, register_reports, engagement_reports, loads, feeds, delivery_reports, history_reports, student_reports)
 
 
 def report_pairs():
