@@ -34,6 +34,8 @@ NEVER_RANK = 1 << 40
 NEVER = np.int64(NEVER_RANK)
 LONG_WORD = 64
 CACHED_WORDS = 1 << 18
+# Pieces are asked for only where a word is new.
+CACHED_PIECES = 1 << 16
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 INFORMATION_SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
@@ -51,13 +53,14 @@ def byte_characters() -> dict[int, str]:
 class RecentEncodings(dict):
     """Encodings of the latest keys: when full, those not asked for since it last was are dropped."""
 
-    def __init__(self):
+    def __init__(self, most: int):
         super().__init__()
+        self.most = most
         self.older: dict[str, bytes] = {}
 
     def unknown(self, keys: set[str]) -> list[str]:
         """The keys that must be encoded anew; all others are then in the mapping."""
-        if len(self) > CACHED_WORDS:
+        if len(self) > self.most:
             self.older = dict(self)
             self.clear()
         unseen = keys.difference(self)
@@ -84,7 +87,7 @@ class WordEncoder:
         self.names = {number: name for name, number in (self.vocabulary | self.special).items()}
         self.bytes_to_characters = byte_characters()
         self._learn_merges(model["merges"])
-        self.words, self.pieces = RecentEncodings(), RecentEncodings()
+        self.words, self.pieces = RecentEncodings(CACHED_WORDS), RecentEncodings(CACHED_PIECES)
 
     def _learn_merges(self, merges: list) -> None:
         """Tables of merges by pair and by the token that they make."""
