@@ -31,6 +31,8 @@ from engagelake.sources.workspace import materialize
 CONTEXT = 3
 SYMBOLS = 41
 SAMPLE_PER_LANGUAGE = 2000
+# Characters whose costs in all languages are held at once.
+MEASURED_AT_ONCE = 250_000
 UNKNOWN = "und"
 LEAST_SCORE = 0.5
 # A text may take so many times the bits per byte that all but the last hundredth of the labelled texts stay within.
@@ -101,6 +103,9 @@ class LanguageModel:
 
     def measure(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
         """Language, its share of the total probability (languages being equally likely before) and its bits per byte."""
+        if len(texts) > 1 and sum(len(text or "") for text in texts) > MEASURED_AT_ONCE:
+            half = len(texts) // 2
+            return self.measure(texts[:half]) + self.measure(texts[half:])
         has_letters = [bool(text and self.languages and any(map(str.isalpha, text))) for text in texts]
         known = [text for text, has in zip(texts, has_letters, strict=True) if has]
         found = iter(())
@@ -202,6 +207,7 @@ def usual_limits(texts: DataFrame, model: LanguageModel) -> dict[str, float]:
     measured = text_udf({"lang": "string", "share": "double", "bits": "double"}, lambda: lambda texts: shared.value.measure(texts))
     found = (texts.select(measured("text").alias("found")).select("found.*").filter(F.col("lang") != UNKNOWN)
              .groupBy("lang").agg(F.percentile("bits", F.lit(USUAL_SHARE)).alias("bits")).collect())
+    shared.unpersist()
     return {row["lang"]: LENIENCE * row["bits"] for row in found}
 
 
