@@ -2,7 +2,9 @@
 
 Pages are written as WARC records. Of the pages with the same payload, one is stored in
 full as a response; the others become revisit records that refer to it. Payload digests
-decide, so only headers meet in the shuffle that finds the repeats.
+decide, so only headers meet in the shuffle that finds the repeats, and only pages whose
+digest may repeat are moved with their payload. ``restore_pages`` turns the records back
+into pages by joining each revisit to its response.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ RECORD_END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "urn:page:"
 READ_BYTES = 1 << 20
+MARK_WORDS = 1 << 18
 
 
 def resolve_revisits(pages: DataFrame, least_bytes: int = LEAST_REVISITED) -> DataFrame:
@@ -31,16 +34,26 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = LEAST_REVISITED) -> Da
 
     ``refers_to`` is the smallest id among the pages with an equal payload of at least
     ``least_bytes``, or null for that page itself and for shorter payloads. A missing page
-    has an empty payload. Only digests that repeat take part in the join.
+    has an empty payload. A page without an id refers to the others; if no page with the
+    payload has an id, each is stored. Rows that repeat the smallest id are each stored too.
     """
     payload = F.coalesce("html", F.lit(""))
     headers = pages.select("page_id", "url", payload.alias("html"), F.sha2(payload, 256).alias("payload_digest"),
                            F.octet_length(payload).cast("long").alias("payload_bytes"))
-    repeated = (headers.filter(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
-                .agg(F.min("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    return headers.join(materialize(repeated, "repeated-payloads"), "payload_digest", "left").select(
-        "page_id", "url", "html", "payload_digest", "payload_bytes",
-        F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("refers_to"))
+    repeated = materialize(
+        headers.filter(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
+        .agg(F.min("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n"), "repeated-payloads")
+    # Repeated digests as bits of a table of at most MARK_WORDS rows; a page whose bit isn't set stays where it is.
+    place = F.pmod(F.xxhash64("payload_digest"), F.lit(64 * MARK_WORDS))
+    word, bit = F.floor(place / 64), F.pmod(place, F.lit(64)).cast("int")
+    marks = repeated.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    marked = headers.withColumn("word", word).join(F.broadcast(marks), "word", "left").withColumn(
+        "may_repeat", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))).drop("word", "bits")
+    known = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
+    columns = ["page_id", "url", "html", "payload_digest", "payload_bytes"]
+    moved = marked.filter("may_repeat").join(repeated, "payload_digest", "left").select(*columns, known.alias("refers_to"))
+    stays = marked.filter("not may_repeat").select(*columns, F.lit(None).cast(pages.schema["page_id"].dataType).alias("refers_to"))
+    return stays.unionByName(moved)
 
 
 def write_archive(resolved: DataFrame, path: str, written_at: datetime | None = None) -> None:
@@ -156,7 +169,26 @@ def archive_pages(pages: DataFrame, path: str, least_bytes: int = LEAST_REVISITE
         {name: F.col(name).cast(kind) for name in ("page_id", "refers_to")})
 
 
+def restore_pages(records_read: DataFrame) -> DataFrame:
+    """The records with the ``html`` of every page: revisits take that of the response with their digest.
+
+    A revisit whose response is in none of the archives keeps a null ``html``, which no other
+    record has. Only responses that a revisit refers to take part in the join.
+    """
+    revisits = records_read.filter("record_type = 'revisit'").drop("html")
+    wanted = revisits.select("payload_digest").distinct()
+    responses = records_read.filter("record_type = 'response'").select("payload_digest", "html")
+    originals = materialize(responses.join(wanted, "payload_digest", "left_semi").groupBy("payload_digest")
+                            .agg(F.any_value("html").alias("html")), "revisited-payloads")
+    return records_read.filter("record_type = 'response'").unionByName(revisits.join(originals, "payload_digest", "left"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record type, digest and reference of every page after a round trip through new archives."""
-    records_read = archive_pages(read_table(spark, data_dir, "pages"), new_run_dir(spark, "archive"))
-    return records_read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    """Record type, digest and reference of every page after a round trip through new archives.
+
+    ``restored`` says whether the page's payload, joined from its response for a revisit, has the stated digest.
+    """
+    records_read = materialize(archive_pages(read_table(spark, data_dir, "pages"), new_run_dir(spark, "archive")), "archive-records")
+    restored = F.coalesce(F.sha2("html", 256) == F.col("payload_digest"), F.lit(False))
+    return restore_pages(records_read).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url",
+                                              restored.alias("restored"))

@@ -89,6 +89,19 @@ def test_packed_pieces_hold_every_token_once(documents, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_batches_hold_sequences_of_one_length(spark, documents, scratch):
+    packed = packing.pack_documents(documents, batch_tokens=4096)
+    packing.write_buckets(packed, f"{scratch}/buckets")
+    rows = spark.read.parquet(f"{scratch}/buckets").collect()
+    batches = collections.defaultdict(list)
+    for row in rows:
+        batches[row.batch_id].append(row.length)
+    assert len(rows) == packed.count() and all(len(set(lengths)) == 1 and sum(lengths) <= 4096 for lengths in batches.values())
+    # Only the last batch of a length in one of the three tasks may have room left.
+    open_batches = collections.Counter(lengths[0] for lengths in batches.values() if sum(lengths) < 4096)
+    assert max(open_batches.values()) <= 3
+
+
 def test_token_files_give_document_lengths(spark, documents, texts, scratch, monkeypatch):
     monkeypatch.setattr(token_counts, "BLOCK_TOKENS", 7)
     token_counts.write_token_files(documents, f"{scratch}/tokens")
@@ -268,3 +281,22 @@ def test_archives_keep_one_payload(spark, scratch):
     assert found[3].html == page and found[5].record_type == "revisit" and found[5].payload_bytes == len(page.encode())
     assert all(found[i].payload_digest == hashlib.sha256((html or "").encode()).hexdigest() for i, _, html in rows)
     assert web_archive.archive_pages(pages.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_pages_are_restored_from_their_responses(spark, scratch):
+    source, payloads = random.Random(6), [f"<p>{sentence(k, 40)}</p>" for k in range(30)]
+    rows = [(i, f"http://site/{i}", source.choice([payloads[0], *payloads, str(i), None])) for i in range(400)]
+    rows += [(None, "http://no-id", payloads[0]), (1000, "http://twice", "x" * 200), (1000, "http://twice", "x" * 200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    read = web_archive.archive_pages(pages, f"{scratch}/archive")
+    restored = web_archive.restore_pages(read).collect()
+    assert sorted((row.url, row.html) for row in restored) == sorted((url, html or "") for _, url, html in rows)
+    first = {}
+    for i, _, html in sorted(row for row in rows if row[0] is not None and len(row[2] or "") >= 100):
+        first.setdefault(html, i)
+    for row in restored:
+        original = first.get(row.html)
+        assert row.refers_to == (None if row.page_id == original else original)
+        assert row.record_type == ("response" if row.refers_to is None else "revisit")
+    lost = web_archive.restore_pages(read.filter(f"record_type = 'revisit' or payload_digest != '{hashlib.sha256(payloads[0].encode()).hexdigest()}'"))
+    assert {row.payload_digest for row in lost.filter("html is null").collect()} == {hashlib.sha256(payloads[0].encode()).hexdigest()}
