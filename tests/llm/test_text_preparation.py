@@ -140,6 +140,33 @@ def test_licence_phrases_and_expressions():
     assert licenses.scan(None)[:5] == (0, 0, None, None, [])
 
 
+@pytest.mark.parametrize(("tag", "names", "accepted"), [
+    ("MIT and see the file", ["mit"], True), ("MIT", ["mit"], True), ("MIT, see LICENSE.", ["mit"], True),
+    ("see the file", [], None), ("Apache-2.0 WITH LLVM-exception OR GPL-2.0+", ["apache-2.0", "gpl-2.0+", "llvm-exception"], True),
+    ("GPL-3.0-only or something else", ["gpl-3.0-only"], False), ("(MIT OR see below", [], None), ("LicenseRef-Own-1 */", ["licenseref-own-1"], False),
+    ("mit and isc or what", ["isc", "mit"], True), ("mit)", ["mit"], True), ("with mit", [], None)])
+def test_prose_after_a_tag_is_no_licence(tag, names, accepted):
+    found = dict(zip(licenses.FIELDS, licenses.scan(f"x\n# SPDX-License-Identifier: {tag}\nmit and more"), strict=True))
+    assert found["labels"] == [f"spdx-{name}" for name in names] and found["accepted"] is accepted
+
+
+def test_phrases_are_found_as_by_trying_every_place():
+    phrases = {tuple(phrase.split()): label for phrase, label in (licenses.BASE_PHRASES | licenses.NOTICE_PHRASES).items()}
+    words = sorted({word for phrase in phrases for word in phrase}) + ["é", "x1"]
+    source = random.Random(9)
+    for _ in range(300):
+        parts = [" ".join(source.choice([*phrases, (source.choice(words),)])) for _ in range(source.randrange(12))]
+        text = "".join(part.upper() + source.choice([" ", "-", "\n", ", ", ""]) for part in parts)
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.replace("É", "é").lower())
+        at = [(k, phrase) for k in range(len(own)) for phrase in phrases if tuple(own[k:k + len(phrase)]) == phrase]
+        base = [(k, phrases[phrase]) for k, phrase in at if " ".join(phrase) in licenses.BASE_PHRASES]
+        found = dict(zip(licenses.FIELDS, licenses.scan(text.replace("É", "é")), strict=True))
+        assert (found["n_words"], found["n_base"]) == (len(own), len(base))
+        assert (found["first_word"], found["last_word"]) == (min(base, default=(None,))[0], max(base, default=(None,))[0])
+        assert found["base_labels"] == sorted({label for _, label in base})
+        assert found["labels"] == sorted({phrases[phrase] for _, phrase in at})
+
+
 def test_languages_are_told_apart(spark, nothing):
     own = {"aa": "the and of tion ing er".split(), "bb": "der die und ung heit en".split()}
     rows = [(k, " ".join(random.Random(k).choices(own[lang], k=40)), lang, "x") for k in range(60) for lang in [("aa", "bb")[k % 2]]]
