@@ -82,12 +82,16 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
         orders.append(orders[-1].reshape(SYMBOLS, -1, SYMBOLS).sum(axis=0))
     probability = np.full((1, SYMBOLS), 1 / SYMBOLS)
     for seen in reversed(orders):
-        total, distinct = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        shares = np.maximum(total + distinct, 1)
-        escape = np.where(total > 0, distinct / shares, 1.0)
-        shorter = np.tile(probability, (len(seen) // len(probability), 1))
-        probability = np.where(seen > 0, seen / shares, escape * shorter)
-    return -np.log2(probability).astype(np.float32).ravel()
+        shorter, probability = probability, np.empty(seen.shape)
+        # Contexts that differ in their first symbol only escape to the same shorter one, so one such symbol is done at a time.
+        for at in range(0, len(seen), len(shorter)):
+            part = seen[at:at + len(shorter)]
+            total, distinct = part.sum(axis=1, keepdims=True), (part > 0).sum(axis=1, keepdims=True)
+            shares = np.maximum(total + distinct, 1)
+            escape = np.where(total > 0, distinct / shares, 1.0)
+            probability[at:at + len(shorter)] = np.where(part > 0, part / shares, escape * shorter)
+    np.log2(probability, out=probability)
+    return -probability.astype(np.float32).ravel()
 
 
 class LanguageModel:
