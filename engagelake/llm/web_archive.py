@@ -173,10 +173,11 @@ def restore_pages(records_read: DataFrame) -> DataFrame:
     """The records with the ``html`` of every page: revisits take that of the response with their digest.
 
     A revisit whose response is in none of the archives keeps a null ``html``, which no other
-    record has. Only responses that a revisit refers to take part in the join.
+    record has. Only responses that a revisit refers to take part in the join; their digests are
+    stored first, so that the planner knows from their size whether the payloads need to move.
     """
     revisits = records_read.filter("record_type = 'revisit'").drop("html")
-    wanted = revisits.select("payload_digest").distinct()
+    wanted = materialize(revisits.select("payload_digest").distinct(), "revisited-digests")
     responses = records_read.filter("record_type = 'response'").select("payload_digest", "html")
     originals = materialize(responses.join(wanted, "payload_digest", "left_semi").groupBy("payload_digest")
                             .agg(F.any_value("html").alias("html")), "revisited-payloads")
