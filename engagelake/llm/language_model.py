@@ -1,14 +1,18 @@
 """Log-probabilities of whole texts under a log-bilinear language model.
 
-The model predicts a class for each token from the two tokens before it. Frequent words are
-classes of their own; all other words fall into classes by their last two bytes and take
-their class's probability times their own share of the class. The score of class w after
-classes a and b is ``first[a] . out[w] + second[b] . out[w] + bias[w]``.
-
-Training is noise-contrastive: every task goes once over all its training texts, telling
-the true next class from classes drawn by frequency, and the tasks' parameters are averaged
-with their token counts as weights. For scoring, matrix products give the exact normaliser
-of every pair of classes once, so that each token costs three table lookups.
+The model predicts each token from the two before it. The score of token w after a and b is
+``far[a] . out[w] + near[b] . out[w] + bias[w]``. A word has its own ``out`` vector if it
+occurs at least a ``VECTOR_SHARE``-th of the square root of all tokens, so the number of
+vectors grows with the corpus, but slower. All other words fall into classes by their last
+two bytes and take their class's probability times their own share of the class. As context,
+the most frequent words are told apart and the others are known by their ending.
+
+Training is noise-contrastive, in rounds that share out the texts: every task goes once over
+its texts of the round, telling the true next token from tokens drawn by frequency. Each
+round starts from the average of the last one's parameters, where a task counts for a word
+by how often it met it.
+For scoring, matrix products over all outputs give the exact normaliser of every pair of
+contexts once.
 
 Word counts cover all training texts. Words that make up at least a 2^-20 share of all
 tokens, a million at most, are sent to the tasks; the counts of rarer ones are joined.
@@ -31,13 +35,19 @@ from engagelake.llm.texts import chunks, lower_ascii
 from engagelake.sources.tables import read_table
 from engagelake.sources.workspace import materialize
 
-FREQUENT = 448
+VECTOR_SHARE = 20
+FAR_WORDS = 192
+NEAR_WORDS = 4032
 ENDINGS = 64
-CLASSES = FREQUENT + ENDINGS
-DIMENSIONS = 24
-NOISE = 16
-BATCH = 4096
+FAR, NEAR = FAR_WORDS + ENDINGS, NEAR_WORDS + ENDINGS
+DIMENSIONS = 16
+NOISE = 64
+BATCH = 512
+FIRST_SQUARES = 100
+BLOCK = 4096
+SLICE = 1 << 16
 RATE = 0.1
+ROUNDS = 3
 SMOOTHING = 0.1
 SHARED_WORDS = 1 << 20
 COUNTED_TOKENS = 4_000_000
@@ -80,124 +90,155 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Token statistics: totals, the classes of frequent words and the weight of each ending's class."""
+    """Token statistics: totals, the words with vectors, and the share, weight and context class of each output."""
 
     tokens: int
     distinct: int
-    frequent: np.ndarray
+    words: np.ndarray
     share: np.ndarray
     ending_weight: np.ndarray
+    far: np.ndarray
+    near: np.ndarray
 
-    def classes(self, keys: np.ndarray) -> np.ndarray:
-        """The class of each token: its place among the frequent words or that of its ending."""
-        at = np.searchsorted(self.frequent, keys)
-        at[at == len(self.frequent)] = 0
-        known = self.frequent[at] == keys if len(self.frequent) else np.zeros(len(keys), dtype=bool)
-        return np.where(known, at, FREQUENT + (keys & (ENDINGS - 1)))
+    def outputs(self, keys: np.ndarray) -> np.ndarray:
+        """The output of each token: its place among the words with vectors or, after those, that of its ending."""
+        endings = len(self.words) + (keys & (ENDINGS - 1))
+        if not len(self.words):
+            return endings
+        at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
+        return np.where(self.words[at] == keys, at, endings)
 
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Totals and classes from the token counts; a bounded number of rows reaches the driver."""
-    totals = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
-    frequent = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas().sort_values("key")
-    keys = frequent["key"].to_numpy(np.int64)
-    endings = (counts.filter(~F.col("key").isin(keys.tolist())).groupBy(F.col("key").bitwiseAND(F.lit(ENDINGS - 1)).alias("ending"))
+    """Totals and outputs from the token counts; the rows that reach the driver grow with the root of the tokens."""
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
+    has_vector = F.col("n") >= max(2.0, totals["tokens"] ** 0.5 / VECTOR_SHARE)
+    words = counts.filter(has_vector).toPandas().sort_values("key")
+    keys, n_words = words["key"].to_numpy(np.int64), words["n"].to_numpy(np.float64)
+    endings = (counts.filter(~has_vector).groupBy(F.col("key").bitwiseAND(F.lit(ENDINGS - 1)).alias("ending"))
                .agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas())
     n, distinct = np.zeros(ENDINGS), np.zeros(ENDINGS)
     n[endings["ending"]], distinct[endings["ending"]] = endings["n"], endings["distinct"]
     weight = n + SMOOTHING * (distinct + 1)
-    mass = np.zeros(CLASSES)
-    mass[:len(keys)], mass[FREQUENT:] = frequent["n"], weight
-    return Vocabulary(totals["tokens"] or 0, totals["distinct"], keys, mass / mass.sum(), weight)
+    mass = np.concatenate([n_words, weight])
+    rank = np.empty(len(keys), dtype=np.int64)
+    rank[np.lexsort((keys, -n_words))] = np.arange(len(keys))
+
+    def context(told_apart: int) -> np.ndarray:
+        by_ending = told_apart + np.concatenate([keys & (ENDINGS - 1), np.arange(ENDINGS)])
+        return np.where(np.append(rank, np.full(ENDINGS, told_apart)) < told_apart, np.append(rank, by_ending[-ENDINGS:]), by_ending)
+
+    return Vocabulary(totals["tokens"], totals["distinct"], keys, mass / mass.sum(), weight, context(FAR_WORDS), context(NEAR_WORDS))
 
 
 class BilinearModel:
-    """The parameters as one flat array, with views for context and output vectors and biases."""
+    """All parameters as one table: a row per far context, near context and output, whose last column is the bias.
+
+    At first no context matters and each output has its share as probability.
+    """
 
-    def __init__(self, share: np.ndarray, parameters: np.ndarray | None = None):
+    def __init__(self, share: np.ndarray, rows: np.ndarray | None = None):
         self.log_share = np.log(np.maximum(share, 1e-12)).astype(np.float32)
-        if parameters is None:
-            start = np.random.default_rng(1).normal(0, 0.1, (3 * CLASSES, DIMENSIONS)).astype(np.float32)
-            parameters = np.concatenate([start.ravel(), self.log_share])
-        self.parameters = parameters.astype(np.float32)
-        self.first, self.second, self.out = self.parameters[:-CLASSES].reshape(3, CLASSES, DIMENSIONS)
-        self.bias = self.parameters[-CLASSES:]
-        self.squares = np.full(len(self.parameters), 1e-2, dtype=np.float32)
+        if rows is None:
+            rows = np.zeros((FAR + NEAR + len(share), DIMENSIONS + 1), dtype=np.float32)
+            rows[FAR + NEAR:, :-1] = np.random.default_rng(1).normal(0, 0.3, (len(share), DIMENSIONS))
+            rows[FAR + NEAR:, -1] = self.log_share
+        self.rows = rows
+        self.squares = np.full(len(rows), FIRST_SQUARES, dtype=np.float32)
+        self.met = np.zeros(len(rows), dtype=np.int64)
         self.random = np.random.default_rng(2)
-        self.share = share / share.sum()
-
-    def train(self, first: np.ndarray, second: np.ndarray, true: np.ndarray) -> None:
-        """One step on a batch of classes, each with the two before it, against shared noise classes."""
-        noise = self.random.choice(CLASSES, NOISE, p=self.share)
-        context = self.first[first] + self.second[second]
+        self.up_to = np.cumsum(share) / np.sum(share)
+
+    def context(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """The sum of both contexts' vectors, with a one for the bias."""
+        vectors = self.rows[far] + self.rows[FAR + near]
+        vectors[:, -1] = 1
+        return vectors
+
+    def train(self, far: np.ndarray, near: np.ndarray, true: np.ndarray) -> None:
+        """One step on a batch of outputs, each with its contexts, against shared noise outputs."""
+        noise = np.minimum(np.searchsorted(self.up_to, self.random.random(NOISE)), len(self.up_to) - 1)
+        context = self.context(far, near)
+        of_true, of_noise = self.rows[FAR + NEAR + true], self.rows[FAR + NEAR + noise]
         expected = np.float32(np.log(NOISE)) + self.log_share
-        on_true = np.einsum("ij,ij->i", context, self.out[true]) + self.bias[true] - expected[true]
-        on_noise = context @ self.out[noise].T + (self.bias[noise] - expected[noise])
-        miss_true = 0.5 - 0.5 * np.tanh(on_true / 2)
-        miss_noise = -0.5 - 0.5 * np.tanh(on_noise / 2)
-        to_context = miss_true[:, None] * self.out[true] + miss_noise @ self.out[noise]
-        steps = np.zeros_like(self.parameters)
-        tables = steps[:-CLASSES].reshape(3, CLASSES, DIMENSIONS)
-        tables[0] = self._sums(first, to_context)
-        tables[1] = self._sums(second, to_context)
-        tables[2] = self._sums(true, miss_true[:, None] * context)
-        np.add.at(tables[2], noise, miss_noise.T @ context)
-        steps[-CLASSES:] = np.bincount(true, miss_true, CLASSES)
-        np.add.at(steps[-CLASSES:], noise, miss_noise.sum(axis=0))
-        steps /= len(true)
-        self.squares += steps * steps
-        self.parameters += RATE * steps / np.sqrt(self.squares)
-
-    @staticmethod
-    def _sums(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The rows summed by class."""
-        places = (classes[:, None] * DIMENSIONS + np.arange(DIMENSIONS)).ravel()
-        return np.bincount(places, rows.ravel(), CLASSES * DIMENSIONS).reshape(CLASSES, DIMENSIONS)
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores by (first, next) and (second, next) class, and the log of the normaliser by (first, second)."""
-        by_first = self.first @ self.out.T
-        by_second = self.second @ self.out.T + self.bias
-        top_first, top_second = by_first.max(axis=1, keepdims=True), by_second.max(axis=1, keepdims=True)
-        normaliser = np.log(np.exp(by_first - top_first) @ np.exp(by_second - top_second).T + 1e-30) + top_first + top_second.T
-        return by_first, by_second, normaliser
-
-
-def contexts(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each class with the two before it; before a text stand two end tokens."""
-    start = np.full(2, FREQUENT) if not sequences else np.repeat(sequences[0][-1:], 2)
-    joined = np.concatenate([part for classes in sequences for part in (start, classes)] or [start])
+        miss_true = 0.5 - 0.5 * np.tanh((np.einsum("ij,ij->i", context, of_true) - expected[true]) / 2)
+        miss_noise = -0.5 - 0.5 * np.tanh((context @ of_noise.T - expected[noise]) / 2)
+        to_context = miss_true[:, None] * of_true + miss_noise @ of_noise
+        to_context[:, -1] = 0
+        self._step(far, to_context)
+        self._step(FAR + near, to_context)
+        self._step(FAR + NEAR + np.append(true, noise), np.concatenate([miss_true[:, None] * context, miss_noise.T @ context]))
+
+    def _step(self, places: np.ndarray, gradients: np.ndarray) -> None:
+        """Move each row along the sum of its gradients, by less the more it has moved already."""
+        order = np.argsort(places)
+        ordered = places[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        rows = ordered[starts]
+        sums = np.add.reduceat(gradients[order], starts)
+        self.squares[rows] += np.einsum("ij,ij->i", sums, sums) / DIMENSIONS
+        self.rows[rows] += RATE * sums / np.sqrt(self.squares[rows])[:, None]
+        self.met[rows] += np.diff(starts, append=len(places))
+
+    def normalisers(self) -> np.ndarray:
+        """The log of the sum over all outputs for each pair of a far and a near context."""
+        far, near = self.rows[:FAR].copy(), self.rows[FAR:FAR + NEAR].copy()
+        far[:, -1], near[:, -1] = 0, 1
+        blocks = [self.rows[at:at + BLOCK].T for at in range(FAR + NEAR, len(self.rows), BLOCK)]
+        top_far, top_near = (np.max([(side @ block).max(axis=1) for block in blocks], axis=0)[:, None] for side in (far, near))
+        total = sum(np.exp(far @ block - top_far) @ np.exp(near @ block - top_near).T for block in blocks)
+        return np.log(total + np.float32(1e-30)) + top_far + top_near.T
+
+    def log_scores(self, far: np.ndarray, near: np.ndarray, true: np.ndarray, normalisers: np.ndarray) -> np.ndarray:
+        """The natural log of each output's probability after its contexts."""
+        parts = [slice(at, at + SLICE) for at in range(0, len(true), SLICE)]
+        return np.concatenate([
+            np.einsum("ij,ij->i", self.context(far[part], near[part]), self.rows[FAR + NEAR + true[part]])
+            - normalisers[far[part], near[part]] for part in parts])
+
+
+def contexts(words: Vocabulary, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The far and near context and the output of each token; before a text stand two end tokens."""
+    joined = words.outputs(np.concatenate([part for keys in texts for part in ([END, END], keys)]))
+    begins = np.cumsum([0] + [len(keys) + 2 for keys in texts[:-1]])
     inside = np.ones(len(joined), dtype=bool)
-    ends = np.cumsum([len(classes) + 2 for classes in sequences], dtype=np.int64)
-    begins = ends - [len(classes) + 2 for classes in sequences]
     inside[begins], inside[begins + 1] = False, False
     places = np.flatnonzero(inside)
-    return joined[places - 2], joined[places - 1], joined[places]
+    return words.far[joined[places - 2]], words.near[joined[places - 1]], joined[places]
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> BilinearModel:
-    """Fit the model on every text: one pass in each task, then the average of the tasks' parameters."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def fitted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
-        model, seen = BilinearModel(words.share), 0
-        order = np.random.default_rng(3)
-        for part in (part for batch in batches for part in chunks(batch.column(0))):
-            first, second, true = contexts([words.classes(token_keys(text)) for text in part])
-            mixed = order.permutation(len(true))
-            for at in range(0, len(true), BATCH):
-                rows = mixed[at:at + BATCH]
-                model.train(first[rows], second[rows], true[rows])
-            seen += len(true)
-        if seen:
+    """Fit the model on every text once, in rounds that each start from the average of the last."""
+    context = texts.sparkSession.sparkContext
+    words_sent = context.broadcast(vocabulary)
+    values = [f"v{k}" for k in range(DIMENSIONS + 1)]
+    model = BilinearModel(vocabulary.share)
+
+    for turn in range(ROUNDS):
+        rows_sent = context.broadcast(model.rows)
+
+        def fitted(batches: Iterable[pa.RecordBatch], rows_sent=rows_sent) -> Iterator[pa.RecordBatch]:
+            words = words_sent.value
+            own = BilinearModel(words.share, rows_sent.value.copy())
+            order = np.random.default_rng(3)
+            for part in (part for batch in batches for part in chunks(batch.column(0))):
+                far, near, true = contexts(words, [token_keys(text) for text in part])
+                mixed = order.permutation(len(true))
+                for at in range(0, len(true), BATCH):
+                    rows = mixed[at:at + BATCH]
+                    own.train(far[rows], near[rows], true[rows])
+            met = np.flatnonzero(own.met)
+            weighted = own.rows[met] * own.met[met, None].astype(np.float64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(model.parameters))), pa.array(model.parameters * float(seen), pa.float64()),
-                 pa.array(np.full(len(model.parameters), seen))], names=["place", "weighted", "weight"])
+                [pa.array(met), pa.array(own.met[met]), *map(pa.array, weighted.T.copy())], names=["place", "met", *values])
 
-    averaged = (texts.select("text").mapInArrow(fitted, "place long, weighted double, weight long").groupBy("place")
-                .agg((F.sum("weighted") / F.sum("weight")).alias("value")).toPandas().sort_values("place"))
-    return BilinearModel(vocabulary.share, averaged["value"].to_numpy() if len(averaged) else None)
+        schema = ", ".join(["place long", "met long", *(f"{name} double" for name in values)])
+        turns = F.monotonically_increasing_id() % ROUNDS
+        averaged = (texts.filter(turns == turn).select("text").mapInArrow(fitted, schema).groupBy("place")
+                    .agg(*((F.sum(name) / F.sum("met")).cast("float").alias(name) for name in values)).toPandas())
+        model.rows[averaged["place"]] = averaged[values].to_numpy(np.float32)
+        rows_sent.unpersist()
+    return model
 
 
 def score_texts(documents: DataFrame, learned_from: DataFrame) -> DataFrame:
@@ -207,20 +248,21 @@ def score_texts(documents: DataFrame, learned_from: DataFrame) -> DataFrame:
     texts hold), ``train_tokens``, ``base_score`` and ``score``: log10 probabilities of the text
     by token frequency alone and by the model. A missing text is empty and has the end only.
     Repeated rows stay; other columns are ignored. With nothing to learn from, all tokens are
-    unknown and all classes equally likely.
+    unknown and all endings equally likely.
     """
     spark = documents.sparkSession
     counts = materialize(count_tokens(learned_from), "token-counts")
     words = learn_vocabulary(counts)
-    least = max(1, -(-words.tokens // SHARED_WORDS))
-    common = counts.filter((F.col("n") >= least) | F.col("key").isin(words.frequent.tolist())).toPandas().sort_values("key")
+    least = min(max(1, -(-words.tokens // SHARED_WORDS)), max(2.0, words.tokens ** 0.5 / VECTOR_SHARE))
+    common = counts.filter(F.col("n") >= least).toPandas().sort_values("key")
     model = train(learned_from, words)
     shared = spark.sparkContext.broadcast((
-        words, common["key"].to_numpy(np.int64), np.log10(common["n"].to_numpy() + SMOOTHING), model.tables()))
+        words, common["key"].to_numpy(np.int64), np.log10(common["n"].to_numpy() + SMOOTHING), model.rows, model.normalisers()))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, common, log_counts, (by_first, by_second, normaliser) = shared.value
+        words, common, log_counts, rows, normalisers = shared.value
+        model = BilinearModel(words.share, rows)
         for batch in batches:
             at = 0
             for texts in chunks(batch.column(1)):
@@ -228,17 +270,17 @@ def score_texts(documents: DataFrame, learned_from: DataFrame) -> DataFrame:
                 lengths = np.array([len(part) for part in keys])
                 starts = np.cumsum(lengths) - lengths
                 joined = np.concatenate(keys)
-                classes = words.classes(joined)
-                first, second, true = contexts(np.split(classes, starts[1:]))
-                by_model = (by_first[first, true] + by_second[second, true] - normaliser[first, second]) / np.log(10)
-                rare_class = true >= FREQUENT
-                by_model = by_model - np.where(rare_class, np.log10(words.ending_weight)[np.where(rare_class, true - FREQUENT, 0)], 0)
+                far, near, true = contexts(words, keys)
+                by_ending = true >= len(words.words)
+                own_class = np.where(by_ending, true - len(words.words), 0)
+                by_model = (model.log_scores(far, near, true, normalisers) / np.log(10)
+                            - np.where(by_ending, np.log10(words.ending_weight)[own_class], 0))
                 place = np.minimum(np.searchsorted(common, joined), max(len(common) - 1, 0))
                 found = common[place] == joined if len(common) else np.zeros(len(joined), dtype=bool)
                 log_count = np.where(found, log_counts[place], 0) if len(common) else np.zeros(len(joined))
                 rare = pd.Series(np.split(joined[~found], np.cumsum(np.add.reduceat(~found, starts, dtype=np.int64))[:-1]))
                 sums = [np.add.reduceat(values, starts) for values in (
-                    found.astype(np.int64), log_count, by_model + np.where(rare_class, log_count, 0))]
+                    found.astype(np.int64), log_count, by_model + np.where(by_ending, log_count, 0))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(texts)), pa.array(lengths), *map(pa.array, sums),
                      pa.array(rare, pa.list_(pa.int64()))],

@@ -206,8 +206,19 @@ def test_scores_follow_token_counts_and_are_normalised(spark, documents, texts):
     for i, own in tokens.items():
         expected = sum(np.log10((counts[token] + 0.1) / (total + 0.1 * (distinct + 1))) for token in own)
         assert rows[i].base_score == pytest.approx(expected) and rows[i].n_known == sum(counts[token] > 0 for token in own)
-    by_first, by_second, normaliser = language_model.BilinearModel(np.ones(language_model.CLASSES)).tables()
-    assert np.exp(by_first[3] + by_second[5] - normaliser[3, 5]).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_model_learns_what_follows_and_stays_normalised():
+    share = np.array([0.25, 0.25, 0.3, 0.2])
+    model = language_model.BilinearModel(share)
+    outputs = np.arange(4)
+    for _ in range(200):
+        before = np.random.default_rng(5).integers(0, 2, 1000)
+        model.train(np.zeros(1000, dtype=int), before, before)
+    for near in (0, 1):
+        logs = model.log_scores(np.zeros(4, dtype=int), np.full(4, near), outputs, model.normalisers())
+        assert np.exp(logs).sum() == pytest.approx(1, rel=1e-4)
+        assert np.exp(logs[near]) > 0.9
 
 
 def shingles(text):
