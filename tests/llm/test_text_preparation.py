@@ -208,6 +208,13 @@ def test_scores_follow_token_counts_and_are_normalised(spark, documents, texts):
         assert rows[i].base_score == pytest.approx(expected) and rows[i].n_known == sum(counts[token] > 0 for token in own)
 
 
+def test_scores_without_documents_or_without_anything_to_learn(documents, nothing):
+    assert language_model.score_texts(nothing, documents).count() == 0
+    rows = by_id(language_model.score_texts(documents, nothing))
+    assert len(rows) == 13 and {(row.n_known, row.train_tokens) for row in rows.values()} == {(0, 0)}
+    assert rows[4].score == rows[5].score == pytest.approx(np.log10(1 / language_model.ENDINGS))
+
+
 def test_model_learns_what_follows_and_stays_normalised():
     share = np.array([0.25, 0.25, 0.3, 0.2])
     model = language_model.BilinearModel(share)
