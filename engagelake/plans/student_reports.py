@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from engagelake.operators.enrich import checked_broadcast
 from engagelake.plans.sql_fragments import DECODED_FOLLOWS_SQL, DECODED_SESSIONS_SQL, student_id_sql
 from engagelake.sources.schema import SESSIONS, STUDENT_FOLLOW_SUBJECT
 from engagelake.sources.tables import VISITOR, follow_feed, page_views, session_feed, students, subjects, subscriptions
-from engagelake.sources.workspace import materialize
+from engagelake.sources.workspace import materialize, new_run_dir
 from engagelake.streaming.decode import decode_lines
 
 DEFAULT_CUT = dt.datetime(2026, 9, 16, tzinfo=dt.timezone.utc)
@@ -118,8 +118,11 @@ def score_payments(students: DataFrame, page_views: DataFrame, payments: DataFra
         return known.select("Id", "paid", F.lit(0.0).alias("score"))
     hashed = FeatureHasher(inputCols=texts, outputCol="hashed", numFeatures=HASHED_FEATURES).transform(known)
     ready = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features").transform(hashed).withColumn("label", F.col("paid").cast("double"))
-    model = LogisticRegression(maxIter=200, tol=1e-8, regParam=PENALTY).fit(ready)
-    return model.transform(ready).select("Id", "paid", vector_to_array("probability")[1].alias("score"))
+    # The fitted model's training summary holds the session, which tasks can't carry once it has
+    # observed a write. The model read back from its file has none.
+    path = new_run_dir(known.sparkSession, "payment-model")
+    LogisticRegression(maxIter=200, tol=1e-8, regParam=PENALTY).fit(ready).save(path)
+    return LogisticRegressionModel.load(path).transform(ready).select("Id", "paid", vector_to_array("probability")[1].alias("score"))
 
 
 def payment_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from engagelake.plans import student_reports
@@ -95,3 +96,13 @@ def test_equal_students_score_equally_and_small_tables_work(spark, data_root):
     assert scores["twin a"] == scores["twin b"]
     assert [(row.paid, row.score) for row in student_reports.score_payments(twins, views, payments).collect()] == [(False, 0.0)] * 2
     assert student_reports.score_payments(register.limit(0), views, payments).collect() == []
+
+
+def test_scores_after_an_observed_write(spark, data_root):
+    seen = Observation("rows")
+    spark.range(5).observe(seen, F.count("*").alias("rows")).write.format("noop").mode("overwrite").save()
+    assert seen.get["rows"] == 5
+    data_dir = f"{data_root}/sf0.001"
+    scored = student_reports.payment_propensity(spark, data_dir)
+    assert scored.count() == students(spark, data_dir).select("Id").distinct().count()
+    assert all(0 <= row.score <= 1 for row in scored.collect())
