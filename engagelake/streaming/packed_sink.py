@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from engagelake.sources.workspace import completed_subfolders, remove_own_folder
+from engagelake.sources.workspace import completed_subfolders, remove_own_folder, stored_bytes
 from engagelake.streaming.sinks import AVAILABLE_NOW
 
 log = logging.getLogger(__name__)
 
 FOLDER = re.compile(r"(batch|pack)=(\d+)-\w+")
+# Packed files are about this large; twice what a task reads by default, so that packing what tasks wrote always saves files.
+FILE_BYTES = 256 << 20
 
 
 class PackedSink:
@@ -74,12 +76,14 @@ class PackedSink:
     def pack(self) -> tuple[int, int]:
         """Write all rows in the sink into as few files as their size allows; return the number of files before and after.
 
+        Files that are too large already to become fewer stay as they are.
         The packed folders stay until the next packing, so that whoever reads them can finish.
         Then those that this object wrote are removed; others are left to the operator.
         """
         live, before = self._live(), self.files()
-        if len(live) > 1:
-            self._write(self._read(list(live)).hint("rebalance"), "pack", max(live.values()))
+        files = -(-sum(stored_bytes(self.spark, f"{self.path}/{name}") for name in live) // FILE_BYTES)
+        if len(live) > 1 and files < before:
+            self._write(self._read(list(live)).coalesce(files), "pack", max(live.values()))
             for name in self._replaced:
                 remove_own_folder(self.spark, f"{self.path}/{name}")
             self._replaced = [name for name in live if name in self._written]
