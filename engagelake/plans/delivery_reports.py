@@ -23,8 +23,11 @@ DEFAULT_RUN_DATES = (dt.date(2026, 9, 16), dt.date(2026, 10, 1))
 
 
 def deliveries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One row per delivery of a known event: ``uuid``, ``received_at`` and the event's ``columns``."""
-    events = page_views(spark, data_dir).select("uuid", *columns).distinct()
+    """One row per delivery of a known event: ``uuid``, ``received_at`` and the event's ``columns``.
+
+    Page views are shuffled once, by ``uuid``: copies meet there, and so do an event and its receipts.
+    """
+    events = page_views(spark, data_dir).select("uuid", *columns).repartition("uuid").distinct()
     return read_table(spark, data_dir, "page_view_receipts").select("uuid", "received_at").join(events, "uuid")
 
 

@@ -85,3 +85,21 @@ def test_late_rows_of_a_delta_keep_earlier_ones(spark, scratch):
     matrix = {r[0]: ([tuple(c) for c in r.categories], r.count_all_access)
               for r in lake.read_snapshot(spark, f"{scratch}/snapshots", "user_categories", "2026-09-06").collect()}
     assert matrix == {"1@web": ([("file", 1), ("lesson", 2)], 3), "2@web": ([(None, 1)], 1)}
+
+
+def test_page_views_and_receipts_are_each_shuffled_once(spark, scratch):
+    from engagelake.plans.delivery_reports import deliveries
+
+    # Page views and receipts made up for the test: one event is stored twice and received twice, one has no receipt.
+    views = [("u1", "a"), ("u1", "a"), ("u2", None), ("u3", "c")]
+    spark.createDataFrame(views, "uuid string, platform string").write.parquet(f"{scratch}/page_views.parquet")
+    receipts = spark.createDataFrame([("u1", 1), ("u1", 2), ("u2", 3), ("u9", 4)], "uuid string, second int")
+    receipts.selectExpr("uuid", "timestamp_seconds(second) AS received_at").write.parquet(f"{scratch}/page_view_receipts.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        arrived = deliveries(spark, scratch, "platform")
+        assert arrived._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+        assert sorted((row.uuid, row.platform) for row in arrived.collect()) == [("u1", "a"), ("u1", "a"), ("u2", None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
