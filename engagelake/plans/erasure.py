erase_deleted_students: rewrite stored days without a shuffle

Symptom: erasing students from the event lake shuffled every stored row by day, although the lake's files hold one day each already; the query shuffled nine times what it read.
Evidence: of 556 MB shuffled over 0.06 GB, 275 came from filling the lake and 272 from rewriting it. Only sorting within tasks was no way out: on 5.1 million rows it spilled 1,145 MB.
Fix: write_lake takes the days of the stored lake that its rows come from, and reads and writes each in a job of its own, four at a time, without a shuffle or a sort.
Effect: at 1 GB of input CPU 630 -> 550 s, shuffle 5.53 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.58 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 143 MB; at 6 GB of input CPU 2349 -> 2083 s, shuffle 33.22 -> 17.02 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 9.47 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 487 -> 319 MB; with hot keys, at 1 GB of input CPU 553 -> 576 s, shuffle 5.47 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 386 -> 143 MB.

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from engagelake.functions.keys import student_id_of
 from engagelake.operators.visitors import category_matrix
-from engagelake.plans.loads import ingest_events, lake_events_schema
+from engagelake.plans.loads import ingest_events, lake_events_schema, stored_days
 from engagelake.plans.sql_fragments import DECODED_FOLLOWS_SQL, DECODED_SESSIONS_SQL, student_id_sql
 from engagelake.sources.lake import lake_schema, write_lake
 from engagelake.sources.schema import PAGE_VIEWS, SESSIONS, STUDENT_FOLLOW_SUBJECT
@@ -51,7 +51,7 @@ def without_students(spark: SparkSession, stored: StoredDataset, deleted: DataFr
     ids = deleted.select(F.col("Id").alias("_erased_id"))
     kept = stored.read(spark).join(ids, stored.student() == F.col("_erased_id"), "left_anti")
     if stored.by_day:
-        write_lake(kept, path)
+        write_lake(kept, path, stored_days=stored_days(spark, stored.path))
     else:
         kept.write.parquet(path)
     return replace(stored, path=path)

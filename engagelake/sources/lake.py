@@ -9,6 +9,8 @@ of the same day replaces that day's snapshot and leaves other days alone.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION_COLUMNS = ("year", "month", "day")
+# Value that names the folders of rows without a time.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def with_date_parts(df: DataFrame, ts_column: str) -> DataFrame:
@@ -68,10 +72,34 @@ def write_lake_days(df: DataFrame, path: str, mode: str = "append", replace_days
     return LakeWrite(int(result["rows"]), days)
 
 
+def _write_day(df: DataFrame, day: tuple[int | None, int | None, int | None], path: str, mode: str,
+               max_records_per_file: int | None) -> int:
+    """Write the rows of one day into its folder of the lake and return their number."""
+    obs = Observation("day_write")
+    folder = "/".join(f"{c}={NO_DAY if part is None else part}" for c, part in zip(PARTITION_COLUMNS, day))
+    rows = df.where(days_filter([day])).drop(*PARTITION_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
+    writer = rows.write.mode(mode)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    writer.parquet(f"{path}/{folder}")
+    return int(obs.get["rows"])
+
+
 def write_lake(df: DataFrame, path: str, mode: str = "append", replace_days: bool = False,
-               max_records_per_file: int | None = None, shuffle: bool = True) -> int:
-    """:func:`write_lake_days`, returning only the number of rows written."""
-    return write_lake_days(df, path, mode, replace_days, max_records_per_file, shuffle).rows
+               max_records_per_file: int | None = None, shuffle: bool = True,
+               stored_days: Collection[tuple[int | None, int | None, int | None]] | None = None,
+               parallel_days: int = 4) -> int:
+    """:func:`write_lake_days`, returning only the number of rows written.
+
+    When ``df`` is read from a stored lake, give that lake's days as ``stored_days``. Its files
+    hold one day each, so every day is then read and written on its own (``parallel_days`` at a
+    time), and no row is shuffled or sorted to find its folder.
+    """
+    if not stored_days:
+        return write_lake_days(df, path, mode, replace_days, max_records_per_file, shuffle).rows
+    day_mode = "overwrite" if replace_days else mode
+    with ThreadPoolExecutor(max_workers=parallel_days) as pool:
+        return sum(pool.map(lambda day: _write_day(df, day, path, day_mode, max_records_per_file), stored_days))
 
 
 def days_filter(days: list[tuple[int | None, int | None, int | None]]) -> Column:
